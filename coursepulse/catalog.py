@@ -10,7 +10,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.plans import activity, courses, exams, subscriptions, tracks, watch_buckets
+from coursepulse.plans import (
+    activity,
+    courses,
+    exams,
+    quality,
+    subscription_reports,
+    subscriptions,
+    tracks,
+    watch_buckets,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -36,4 +45,22 @@ JOBS: dict[str, Job] = {
     **CORE,
     "daily_watch_time_min": subscriptions.run_daily_watch_time_min,
     "track_funnel_count_once": tracks.run_track_funnel_count_once,
+    "column_profile": quality.run_column_profile,
+    "repeated_row_report": quality.run_repeated_row_report,
+    "orphan_references": quality.run_orphan_references,
+    "dedup_learning_records": quality.run_dedup_learning_records,
+    "invalid_purchases": quality.run_invalid_purchases,
+    "activity_date_checks": quality.run_activity_date_checks,
+    "normalized_student_info": quality.run_normalized_student_info,
+    "load_learning_tables": quality.run_load_learning_tables,
+    "purchase_refund_summary": subscription_reports.run_purchase_refund_summary,
+    "plan_mix_by_month": subscription_reports.run_plan_mix_by_month,
+    "daily_active_subscribers": subscription_reports.run_daily_active_subscribers,
+    "subscription_coverage_spans": subscription_reports.run_subscription_coverage_spans,
+    "repurchase_gaps": subscription_reports.run_repurchase_gaps,
+    "time_to_first_purchase": subscription_reports.run_time_to_first_purchase,
+    "conversion_by_registration_month": subscription_reports.run_conversion_by_registration_month,
+    "lapsed_subscribers": subscription_reports.run_lapsed_subscribers,
+    "refund_watch_behaviour": subscription_reports.run_refund_watch_behaviour,
+    "paid_share_of_watch_time": subscription_reports.run_paid_share_of_watch_time,
 }

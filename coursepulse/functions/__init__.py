@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs; all are Spark built-ins."""
 
 from coursepulse.functions.columns import (
+    MINUTES_TOTAL,
     as_day,
     clean_code,
     minutes_total,
@@ -11,6 +12,7 @@ from coursepulse.functions.columns import (
 )
 
 __all__ = [
+    "MINUTES_TOTAL",
     "as_day",
     "clean_code",
     "minutes_total",

@@ -1,0 +1,22 @@
+"""Writing job results as Parquet tables under a run folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a Parquet table at a path this run owns; return the path.
+
+    Writers use ``errorifexists`` so that a job never replaces data it did not
+    create in the same run; reruns write to a fresh run folder instead.
+    """
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return path
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
