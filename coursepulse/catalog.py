@@ -14,6 +14,7 @@ from coursepulse.plans import (
     activity,
     courses,
     exams,
+    learning_reports,
     quality,
     subscription_reports,
     subscriptions,
@@ -63,4 +64,23 @@ JOBS: dict[str, Job] = {
     "lapsed_subscribers": subscription_reports.run_lapsed_subscribers,
     "refund_watch_behaviour": subscription_reports.run_refund_watch_behaviour,
     "paid_share_of_watch_time": subscription_reports.run_paid_share_of_watch_time,
+    "exam_pass_rates": learning_reports.run_exam_pass_rates,
+    "exam_attempts_to_pass": learning_reports.run_exam_attempts_to_pass,
+    "certificate_lead_time": learning_reports.run_certificate_lead_time,
+    "track_funnel_by_enrolment_month": learning_reports.run_track_funnel_by_enrolment_month,
+    "track_course_coverage": learning_reports.run_track_course_coverage,
+    "course_rating_summary": learning_reports.run_course_rating_summary,
+    "rating_vs_watch_time": learning_reports.run_rating_vs_watch_time,
+    "learner_country_summary": learning_reports.run_learner_country_summary,
+    "course_paid_free_minutes": learning_reports.run_course_paid_free_minutes,
+    "course_learning_funnel": learning_reports.run_course_learning_funnel,
+    "course_watch_daily": learning_reports.run_course_watch_daily,
+    "student_course_progress": learning_reports.run_student_course_progress,
+    "top_courses_by_minutes": learning_reports.run_top_courses_by_minutes,
+    "first_course_watched": learning_reports.run_first_course_watched,
+    "lifetime_learning_summary": learning_reports.run_lifetime_learning_summary,
+    "engagement_streaks": learning_reports.run_engagement_streaks,
+    "onboarding_lag": learning_reports.run_onboarding_lag,
+    "monthly_active_learners": learning_reports.run_monthly_active_learners,
+    "weekly_retention_cohorts": learning_reports.run_weekly_retention_cohorts,
 }
