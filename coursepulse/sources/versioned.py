@@ -1,0 +1,88 @@
+"""A Parquet table with atomic, labelled versions, for upserts and merges.
+
+Plain Parquet has no ``MERGE``.  This table keeps each version as its own
+folder and a small commit log of ``(version, label, path)`` records; a
+version becomes visible only once its commit record is written.  Writing
+with a label that is already committed is a no-op, so a micro-batch or a
+merge batch replayed after a failure is applied exactly once.  Nothing is
+ever deleted: abandoned attempts are folders no commit points to.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    # Commit log -----------------------------------------------------------------
+
+    def _commits(self) -> list[tuple[int, str, str]]:
+        try:
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/commits").collect()
+        except Exception as err:  # the log does not exist before the first commit
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+        return sorted((r.version, r.label, r.path) for r in rows)
+
+    def labels(self) -> set[str]:
+        return {label for _, label, _ in self._commits()}
+
+    def version(self) -> int:
+        commits = self._commits()
+        return commits[-1][0] if commits else -1
+
+    # Reading ------------------------------------------------------------------------
+
+    def read(self) -> DataFrame:
+        """The latest committed version (empty, with the schema, before any)."""
+        commits = self._commits()
+        if not commits:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(commits[-1][2])
+
+    # Writing -------------------------------------------------------------------------
+
+    def commit(self, df: DataFrame, label: str) -> bool:
+        """Write ``df`` as the next version under ``label``; skip a label
+        that is already committed.  Returns whether a version was written."""
+        commits = self._commits()
+        if label in {lbl for _, lbl, _ in commits}:
+            return False
+        version = (commits[-1][0] + 1) if commits else 0
+        path = f"{self.root}/versions/v{version:08d}-{uuid.uuid4().hex}"
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
+            "errorifexists"
+        ).parquet(path)
+        record = self.spark.createDataFrame([(version, label, path)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
+        return True
+
+    def upsert(self, updates: DataFrame, keys: Sequence[str], label: str) -> bool:
+        """Replace rows whose ``keys`` occur in ``updates`` and add new ones."""
+        if label in self.labels():
+            return False
+        current = self.read()
+        incoming = updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys]).distinct()
+        # NULL is a key value of its own (e.g. an undated student-day).
+        match = [current[k].eqNullSafe(incoming[f"__u_{k}"]) for k in keys]
+        kept = current.join(incoming, match, "left_anti")
+        return self.commit(kept.unionByName(updates.select(*current.columns)), label)
