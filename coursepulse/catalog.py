@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.plans import (
     activity,
+    course_graph,
     courses,
     exams,
     learning_reports,
@@ -83,4 +84,8 @@ JOBS: dict[str, Job] = {
     "onboarding_lag": learning_reports.run_onboarding_lag,
     "monthly_active_learners": learning_reports.run_monthly_active_learners,
     "weekly_retention_cohorts": learning_reports.run_weekly_retention_cohorts,
+    "course_co_watch_pairs": course_graph.run_course_co_watch_pairs,
+    "course_cowatch_components": course_graph.run_course_cowatch_components,
+    "course_transition_rank": course_graph.run_course_transition_rank,
+    "course_similarity_top": course_graph.run_course_similarity_top,
 }
