@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.plans import (
     activity,
+    approximate,
+    batch,
     course_graph,
     courses,
     exams,
@@ -88,4 +90,9 @@ JOBS: dict[str, Job] = {
     "course_cowatch_components": course_graph.run_course_cowatch_components,
     "course_transition_rank": course_graph.run_course_transition_rank,
     "course_similarity_top": course_graph.run_course_similarity_top,
+    "approx_daily_engaged_students": approximate.run_approx_daily_engaged_students,
+    "approx_course_viewers_monthly": approximate.run_approx_course_viewers_monthly,
+    "approx_watch_minutes_quantiles": approximate.run_approx_watch_minutes_quantiles,
+    "approx_top_courses": approximate.run_approx_top_courses,
+    "learner_analytics_batch": batch.run_learner_analytics_batch,
 }
