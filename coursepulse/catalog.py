@@ -18,6 +18,7 @@ from coursepulse.plans import (
     courses,
     exams,
     learning_reports,
+    operator_jobs,
     quality,
     subscription_reports,
     subscriptions,
@@ -95,4 +96,15 @@ JOBS: dict[str, Job] = {
     "approx_watch_minutes_quantiles": approximate.run_approx_watch_minutes_quantiles,
     "approx_top_courses": approximate.run_approx_top_courses,
     "learner_analytics_batch": batch.run_learner_analytics_batch,
+    "derive_periods": operator_jobs.run_derive_periods,
+    "flag_in_period": operator_jobs.run_flag_in_period,
+    "flag_membership": operator_jobs.run_flag_membership,
+    "conversion_window": operator_jobs.run_conversion_window,
+    "period_envelope": operator_jobs.run_period_envelope,
+    "sum_in_window": operator_jobs.run_sum_in_window,
+    "bucketize": operator_jobs.run_bucketize,
+    "funnel_counts": operator_jobs.run_funnel_counts,
+    "stages_to_rows": operator_jobs.run_stages_to_rows,
+    "per_member_usage": operator_jobs.run_per_member_usage,
+    "milestone_flags": operator_jobs.run_milestone_flags,
 }
