@@ -18,6 +18,7 @@ from coursepulse.plans import (
     courses,
     exams,
     learning_reports,
+    models,
     operator_jobs,
     quality,
     subscription_reports,
@@ -107,4 +108,8 @@ JOBS: dict[str, Job] = {
     "stages_to_rows": operator_jobs.run_stages_to_rows,
     "per_member_usage": operator_jobs.run_per_member_usage,
     "milestone_flags": operator_jobs.run_milestone_flags,
+    "renewal_prediction": models.run_renewal_prediction,
+    "exam_pass_prediction": models.run_exam_pass_prediction,
+    "learner_segments": models.run_learner_segments,
+    "course_recommendations": models.run_course_recommendations,
 }
