@@ -15,6 +15,10 @@ from coursepulse.sources.workspace import checkpoint_root
 
 _CHECKPOINT_EVERY = 5
 
+# Up to this many nodes the per-node rank vector is broadcast to the edge
+# join (16 bytes a node), so a round shuffles only the summed inflow.
+_BROADCAST_NODES = 1_000_000
+
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
     if round_no % _CHECKPOINT_EVERY == 0:
@@ -86,25 +90,34 @@ def weighted_pagerank(
     if n == 0:
         return spark.createDataFrame([], "node bigint, score double")
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("score"))
+    lost = nodes.where("dangling").count() / n
+
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if n <= _BROADCAST_NODES else df
+
     held = None
     round_no = 0
     while True:
         round_no += 1
-        lost = ranks.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         base = (1.0 - damping) / n + damping * lost / n
         inflow = (
-            share.join(ranks.select(F.col("node").alias("u"), "score"), "u")
+            share.join(small(ranks.select(F.col("node").alias("u"), "score")), "u")
             .groupBy(F.col("v").alias("node"))
             .agg(F.sum(F.col("p") * F.col("score")).alias("inflow"))
         )
-        updated = ranks.join(inflow, "node", "left").select(
+        updated = ranks.join(small(inflow), "node", "left").select(
             "node",
             "dangling",
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
             F.col("score").alias("_old"),
         )
         updated = _cut(updated, round_no) if round_no % _CHECKPOINT_EVERY == 0 else updated.persist()
-        delta = updated.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
+        # One job per round: the change of this round and the mass that the
+        # dangling nodes spread uniformly in the next one.
+        delta, lost = updated.agg(
+            F.sum(F.abs(F.col("score") - F.col("_old"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)),
+        ).first()
         if held is not None:
             held.unpersist()
         held = updated
