@@ -23,14 +23,20 @@ entries.  Memory stays bounded and the result is the same.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-task matrix functions below run in Python workers.  Shipping this
+# module by value means executors need numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _OUT = T.StructType(
     [
         T.StructField("a", T.IntegerType()),
