@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursepulse.config import KEYED_TABLE_BUCKETS
 from coursepulse.plans.subscriptions import subscription_periods
 from coursepulse.sources.versioned import VersionedTable
 
@@ -35,12 +36,12 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def periods_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, PERIODS_SCHEMA)
+def periods_table(spark: SparkSession, root: str, buckets: int = KEYED_TABLE_BUCKETS) -> VersionedTable:
+    return VersionedTable(spark, root, PERIODS_SCHEMA, keys=["purchase_id"], buckets=buckets)
 
 
-def totals_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, TOTALS_SCHEMA)
+def totals_table(spark: SparkSession, root: str, buckets: int = KEYED_TABLE_BUCKETS) -> VersionedTable:
+    return VersionedTable(spark, root, TOTALS_SCHEMA, keys=["student_id"], buckets=buckets)
 
 
 def merge_subscription_periods(target: VersionedTable, purchases: DataFrame, label: str) -> bool:
@@ -58,14 +59,10 @@ def student_totals(learning: DataFrame) -> DataFrame:
     )
 
 
-def merge_student_totals(target: VersionedTable, learning: DataFrame, label: str) -> bool:
-    """Add a batch of viewing records into the per-student totals."""
-    if label in target.labels():
-        return False
-    current = target.read().alias("c")
-    batch = student_totals(learning).alias("b")
+def _add_totals(current: DataFrame, batch: DataFrame) -> DataFrame:
+    c, b = current.alias("c"), batch.alias("b")
     both_null = F.col("c.total_minutes").isNull() & F.col("b.total_minutes").isNull()
-    merged = current.join(batch, F.col("c.student_id").eqNullSafe(F.col("b.student_id")), "full_outer").select(
+    return c.join(b, F.col("c.student_id").eqNullSafe(F.col("b.student_id")), "full_outer").select(
         F.coalesce("c.student_id", "b.student_id").alias("student_id"),
         F.when(both_null, F.lit(None)).otherwise(
             F.coalesce("c.total_minutes", F.lit(0)) + F.coalesce("b.total_minutes", F.lit(0))
@@ -73,4 +70,9 @@ def merge_student_totals(target: VersionedTable, learning: DataFrame, label: str
         (F.coalesce("c.records", F.lit(0)) + F.coalesce("b.records", F.lit(0))).alias("records"),
         F.greatest("c.last_watched", "b.last_watched").alias("last_watched"),
     )
-    return target.commit(merged, label)
+
+
+def merge_student_totals(target: VersionedTable, learning: DataFrame, label: str) -> bool:
+    """Add a batch of viewing records into the per-student totals; only the
+    buckets of students in the batch are rewritten."""
+    return target.merge(student_totals(learning), label, _add_totals)

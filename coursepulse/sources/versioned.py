@@ -1,19 +1,26 @@
 """A Parquet table with atomic, labelled versions, for upserts and merges.
 
-Plain Parquet has no ``MERGE``.  This table keeps each version as its own
-folder and a small commit log of ``(version, label, path)`` records; a
+Plain Parquet has no ``MERGE``.  This table keeps each version as a set of
+data folders and a small commit log of ``(version, label, parts)`` records; a
 version becomes visible only once its commit record is written.  Writing
 with a label that is already committed is a no-op, so a micro-batch or a
 merge batch replayed after a failure is applied exactly once.  Nothing is
 ever deleted: abandoned attempts are folders no commit points to.
+
+A table declared with ``keys`` and ``buckets > 1`` spreads its rows over
+hash buckets of the key.  A merge then rewrites only the buckets its batch
+touches; every other bucket of the new version is the previous version's
+folder, referenced, not copied.  A batch of a few thousand keys against a
+billion-row target rewrites a few thousand small buckets' worth of rows, not
+the whole table.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,27 +28,42 @@ _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("label", T.StringType()),
-        T.StructField("path", T.StringType()),
+        T.StructField("parts", T.ArrayType(T.StringType())),
     ]
 )
 
+_BUCKET = "_bucket"
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keys: Sequence[str] | None = None,
+        buckets: int = 1,
+    ):
+        if buckets > 1 and not keys:
+            raise ValueError("a bucketed table needs its key columns")
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keys = list(keys or [])
+        self.buckets = buckets
 
     # Commit log -----------------------------------------------------------------
 
-    def _commits(self) -> list[tuple[int, str, str]]:
+    def _commits(self) -> list[tuple[int, str, list[str]]]:
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/commits").collect()
         except Exception as err:  # the log does not exist before the first commit
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        return sorted((r.version, r.label, r.path) for r in rows)
+        return sorted((r.version, r.label, list(r.parts or [])) for r in rows)
 
     def labels(self) -> set[str]:
         return {label for _, label, _ in self._commits()}
@@ -50,39 +72,107 @@ class VersionedTable:
         commits = self._commits()
         return commits[-1][0] if commits else -1
 
+    def _record(self, version: int, label: str, parts: list[str]) -> None:
+        record = self.spark.createDataFrame([(version, label, parts)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
+
     # Reading ------------------------------------------------------------------------
 
+    def _read_parts(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*parts)
+
     def read(self) -> DataFrame:
         """The latest committed version (empty, with the schema, before any)."""
         commits = self._commits()
-        if not commits:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(commits[-1][2])
+        return self._read_parts(commits[-1][2] if commits else [])
 
     # Writing -------------------------------------------------------------------------
 
+    def bucket_of(self) -> Column:
+        """The bucket of a row, from its key columns."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _conform(self, df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    def _bucket_dirs(self, path: str) -> dict[int, str]:
+        """Bucket folders written under ``path`` (a directory listing, no scan)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        found = {}
+        if not fs.exists(hpath):
+            return found
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{_BUCKET}="):
+                found[int(name.split("=", 1)[1])] = f"{path}/{name}"
+        return found
+
+    def _write_version(self, df: DataFrame, version: int) -> tuple[str, dict[int, str] | None]:
+        path = f"{self.root}/versions/v{version:08d}-{uuid.uuid4().hex}"
+        rows = self._conform(df)
+        if self.buckets > 1:
+            rows.withColumn(_BUCKET, self.bucket_of()).write.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
+            return path, self._bucket_dirs(path)
+        rows.write.mode("errorifexists").parquet(path)
+        return path, None
+
     def commit(self, df: DataFrame, label: str) -> bool:
-        """Write ``df`` as the next version under ``label``; skip a label
+        """Write ``df`` as the whole next version under ``label``; skip a label
         that is already committed.  Returns whether a version was written."""
         commits = self._commits()
         if label in {lbl for _, lbl, _ in commits}:
             return False
         version = (commits[-1][0] + 1) if commits else 0
-        path = f"{self.root}/versions/v{version:08d}-{uuid.uuid4().hex}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
-            "errorifexists"
-        ).parquet(path)
-        record = self.spark.createDataFrame([(version, label, path)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
+        path, dirs = self._write_version(df, version)
+        self._record(version, label, [path] if dirs is None else [dirs[b] for b in sorted(dirs)])
+        return True
+
+    def merge(self, updates: DataFrame, label: str, combine: Combine) -> bool:
+        """Commit ``combine(current, updates)`` as the next version.
+
+        ``current`` holds the current rows that may meet ``updates``: the
+        whole table, or for a bucketed table only the buckets the updates'
+        keys fall in.  Rows of other buckets carry over unchanged.
+        """
+        commits = self._commits()
+        if label in {lbl for _, lbl, _ in commits}:
+            return False
+        version = (commits[-1][0] + 1) if commits else 0
+        parts = commits[-1][2] if commits else []
+        if self.buckets <= 1:
+            path, _ = self._write_version(combine(self._read_parts(parts), updates), version)
+            self._record(version, label, [path])
+            return True
+        by_bucket = {int(p.rsplit("=", 1)[1]): p for p in parts}
+        updates = updates.persist()
+        try:
+            # At most ``buckets`` small integers reach the driver.
+            touched = {r[0] for r in updates.select(self.bucket_of().alias("b")).distinct().collect()}
+            current = self._read_parts([by_bucket[b] for b in sorted(touched) if b in by_bucket])
+            path, dirs = self._write_version(combine(current, updates), version)
+        finally:
+            updates.unpersist()
+        kept = {b: p for b, p in by_bucket.items() if b not in touched}
+        kept.update(dirs)
+        self._record(version, label, [kept[b] for b in sorted(kept)])
         return True
 
     def upsert(self, updates: DataFrame, keys: Sequence[str], label: str) -> bool:
         """Replace rows whose ``keys`` occur in ``updates`` and add new ones."""
-        if label in self.labels():
-            return False
-        current = self.read()
-        incoming = updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys]).distinct()
-        # NULL is a key value of its own (e.g. an undated student-day).
-        match = [current[k].eqNullSafe(incoming[f"__u_{k}"]) for k in keys]
-        kept = current.join(incoming, match, "left_anti")
-        return self.commit(kept.unionByName(updates.select(*current.columns)), label)
+        keys = list(keys)
+        if self.buckets > 1 and keys != self.keys:
+            raise ValueError(f"upsert keys {keys} differ from the table's bucket keys {self.keys}")
+
+        def replace(current: DataFrame, incoming: DataFrame) -> DataFrame:
+            seen = incoming.select(*[F.col(k).alias(f"__u_{k}") for k in keys]).distinct()
+            # NULL is a key value of its own (e.g. an undated student-day).
+            match = [current[k].eqNullSafe(seen[f"__u_{k}"]) for k in keys]
+            kept = current.join(seen, match, "left_anti")
+            return kept.unionByName(incoming.select(*current.columns))
+
+        return self.merge(updates, label, replace)

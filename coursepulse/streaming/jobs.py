@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from coursepulse.config import KEYED_TABLE_BUCKETS
 from coursepulse.plans.subscriptions import (
     PERIOD_COLUMNS,
     certificate_paid_status,
@@ -92,7 +93,7 @@ def start_learning_stream_daily_paid(
     def flag(batch: DataFrame) -> DataFrame:
         return flag_in_period(batch, subscription_periods(purchases), "student_id", "date_watched")
 
-    table = VersionedTable(spark, target, DAILY_PAID)
+    table = VersionedTable(spark, target, DAILY_PAID, ["student_id", "date_watched"], KEYED_TABLE_BUCKETS)
     return [upsert_stream(days, table, ["student_id", "date_watched"], checkpoint,
                           transform=flag, **opts)]
 
@@ -114,7 +115,7 @@ def start_purchases_stream_periods(
 ) -> list[StreamingQuery]:
     """Stateless: each batch's purchases become periods merged by purchase_id
     (a later row of a purchase, e.g. with its refund, replaces the earlier)."""
-    table = VersionedTable(spark, target, PERIODS)
+    table = VersionedTable(spark, target, PERIODS, ["purchase_id"], KEYED_TABLE_BUCKETS)
     return [upsert_stream(feed, table, ["purchase_id"], checkpoint, output_mode="append",
                           transform=subscription_periods, **opts)]
 
@@ -141,7 +142,7 @@ def start_certificates_stream_paid(
     def flag(batch: DataFrame) -> DataFrame:
         return certificate_paid_status(batch, subscription_periods(purchases))
 
-    table = VersionedTable(spark, target, CERT_PAID)
+    table = VersionedTable(spark, target, CERT_PAID, ["certificate_id"], KEYED_TABLE_BUCKETS)
     return [upsert_stream(new, table, ["certificate_id"], checkpoint, output_mode="append",
                           transform=flag, **opts)]
 
@@ -199,7 +200,7 @@ def start_onboarding_stream_flags(
     never returns to 0 because only first sightings are emitted."""
     people = students.distinct()
     schema = T.StructType(people.schema.fields + [T.StructField("student_onboarded", T.IntegerType())])
-    table = VersionedTable(spark, target, schema)
+    table = VersionedTable(spark, target, schema, ["student_id"], KEYED_TABLE_BUCKETS)
     table.commit(people.withColumn("student_onboarded", F.lit(0)), "registered-students")
     seen = feed.where(F.col("student_id").isNotNull()).select("student_id").dropDuplicates()
 

@@ -1,0 +1,41 @@
+"""Versioned tables: upserts, replays and bucket-local rewrites."""
+
+import tempfile
+
+from pyspark.sql import types as T
+
+from coursepulse.sources.versioned import VersionedTable
+
+SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+
+
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_upsert_rewrites_only_touched_buckets(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = VersionedTable(spark, root, SCHEMA, keys=["k"], buckets=8)
+    table.commit(spark.createDataFrame([(i, "a") for i in range(200)], SCHEMA), "load")
+    before = table._commits()[-1][2]
+    assert len(before) == 8
+    table.upsert(spark.createDataFrame([(7, "b"), (1000, "c")], SCHEMA), ["k"], "one")
+    after = table._commits()[-1][2]
+    touched = {p.rsplit("=", 1)[1] for p in after if p not in before}
+    assert 1 <= len(touched) <= 2
+    assert len(set(after) & set(before)) == len(after) - len(touched)
+    want = sorted([(i, "a") for i in range(200) if i != 7] + [(7, "b"), (1000, "c")], key=str)
+    assert rows(table.read()) == want
+    # A replayed label changes nothing.
+    assert not table.upsert(spark.createDataFrame([(7, "z")], SCHEMA), ["k"], "one")
+    assert rows(table.read()) == want
+
+
+def test_unbucketed_table_and_null_keys(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = VersionedTable(spark, root, SCHEMA)
+    assert table.read().count() == 0
+    table.upsert(spark.createDataFrame([(None, "a"), (1, "a")], SCHEMA), ["k"], "first")
+    table.upsert(spark.createDataFrame([(None, "b")], SCHEMA), ["k"], "second")
+    assert rows(table.read()) == sorted([(None, "b"), (1, "a")], key=str)
+    assert table.labels() == {"first", "second"}
