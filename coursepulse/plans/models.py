@@ -415,7 +415,7 @@ def course_recommendations(
     use_als = held_out_recall(als_val, fit_part, check_part) >= held_out_recall(pop_val, fit_part, check_part)
 
     recs, model = _recommend(train, catalog, top, use_als=use_als)
-    baseline, _ = _recommend(train, catalog, top, use_als=False)
+    baseline = _recommend(train, catalog, top, use_als=False)[0] if use_als else recs
     if model is not None:
         model.write().save(f"{model_dir}/model")
     _save_metrics(spark, model_dir, {
