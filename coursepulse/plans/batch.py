@@ -33,7 +33,7 @@ from coursepulse.plans.subscriptions import (
 from coursepulse.plans.tracks import track_funnel, track_funnel_wide, track_progress
 from coursepulse.plans.watch_buckets import paid_watch_buckets, pre_conversion_watch_buckets
 from coursepulse.sources import Tables, work_dir
-from coursepulse.sources.versioned import VersionedTable
+from coursepulse.sources.output import publish
 
 ANALYSES = (
     "engaged_student_count",
@@ -53,24 +53,17 @@ ANALYSES = (
 )
 
 
-def _write(spark: SparkSession, out_root: str, name: str, df: DataFrame, label: str) -> DataFrame:
-    table = VersionedTable(spark, f"{out_root}/{name}", df.schema)
-    table.commit(df, label)
-    return table.read()
-
-
 def learner_analytics_batch(
     tables: Tables, out_root: str, as_of=DEFAULT_AS_OF, run_label: str | None = None
 ) -> DataFrame:
     """Write each core analysis under ``out_root``; return ``(analysis,
     row_count)`` counted from the written tables."""
-    spark = tables.spark
     label = run_label or f"run-{uuid.uuid4().hex}"
     t = tables
     written: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        written[name] = _write(spark, out_root, name, df, label)
+        written[name] = publish(df, f"{out_root}/{name}", label)
         return written[name]
 
     periods = put("subscription_periods", subscription_periods(t.student_purchases))

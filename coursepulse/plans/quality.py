@@ -7,6 +7,7 @@ so heavy accounts reach the join as a single row.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from coursepulse.config import DEFAULT_AS_OF, PLAN_MONTHS
 from coursepulse.functions import as_day, clean_code
 from coursepulse.sources import TABLES, Tables, work_dir
-from coursepulse.sources.output import read_written, write_table
+from coursepulse.sources.output import publish
 from coursepulse.sources.tables import REQUIRED
 
 
@@ -238,19 +239,22 @@ def split_valid(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     return kept, bad
 
 
-def load_learning_tables(tables: Tables, out_dir: str) -> DataFrame:
+def load_learning_tables(tables: Tables, out_dir: str, run_label: str | None = None) -> DataFrame:
     """Write typed clean tables and a quarantine of rejected rows under
-    ``out_dir``; return rows read, kept and quarantined per table."""
-    spark = tables.spark
+    ``out_dir``; return rows read, kept and quarantined per table.
+
+    Each output is a versioned table: a rerun into the same folder replaces
+    the visible version, and a retried run with the same label is skipped.
+    """
+    label = run_label or f"run-{uuid.uuid4().hex}"
     counts = []
     for name in TABLES:
         raw = tables[name]
         kept, bad = split_valid(raw, name)
-        clean_path = write_table(kept, f"{out_dir}/clean/{name}")
-        bad_path = write_table(bad, f"{out_dir}/quarantine/{name}")
-        written = (
-            read_written(spark, clean_path).select(F.lit(1).alias("__kept"))
-            .unionByName(read_written(spark, bad_path).select(F.lit(0).alias("__kept")))
+        clean = publish(kept, f"{out_dir}/clean/{name}", label)
+        quarantined = publish(bad, f"{out_dir}/quarantine/{name}", label)
+        written = clean.select(F.lit(1).alias("__kept")).unionByName(
+            quarantined.select(F.lit(0).alias("__kept"))
         )
         counts.append(
             written.agg(
@@ -284,16 +288,14 @@ def run_orphan_references(spark: SparkSession, base: str) -> DataFrame:
 def run_dedup_learning_records(spark: SparkSession, base: str) -> DataFrame:
     """Write the deduplicated viewing table to this run's folder; return it."""
     out = work_dir(spark, "dedup_learning_records")
-    path = write_table(dedup_learning_records(Tables(spark, base).student_learning), f"{out}/student_learning")
-    return read_written(spark, path)
+    return publish(dedup_learning_records(Tables(spark, base).student_learning), f"{out}/student_learning", "run")
 
 
 def run_invalid_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Write flagged purchases to a quarantine table; return it."""
     t = Tables(spark, base)
     out = work_dir(spark, "invalid_purchases")
-    path = write_table(invalid_purchases(t.student_purchases, t.student_info), f"{out}/quarantine")
-    return read_written(spark, path)
+    return publish(invalid_purchases(t.student_purchases, t.student_info), f"{out}/quarantine", "run")
 
 
 def run_activity_date_checks(spark: SparkSession, base: str) -> DataFrame:
@@ -304,8 +306,7 @@ def run_activity_date_checks(spark: SparkSession, base: str) -> DataFrame:
 def run_normalized_student_info(spark: SparkSession, base: str) -> DataFrame:
     """Write the clean student table; return it."""
     out = work_dir(spark, "normalized_student_info")
-    path = write_table(normalized_student_info(Tables(spark, base).student_info), f"{out}/student_info")
-    return read_written(spark, path)
+    return publish(normalized_student_info(Tables(spark, base).student_info), f"{out}/student_info", "run")
 
 
 def run_load_learning_tables(spark: SparkSession, base: str) -> DataFrame:

@@ -1,22 +1,21 @@
-"""Writing job results as Parquet tables under a run folder."""
+"""Publishing job results as versioned Parquet tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a Parquet table at a path this run owns; return the path.
+def publish(df: DataFrame, path: str, label: str) -> DataFrame:
+    """Commit ``df`` as the current version of the table at ``path`` and
+    return that version as written.
 
-    Writers use ``errorifexists`` so that a job never replaces data it did not
-    create in the same run; reruns write to a fresh run folder instead.
+    A rerun with a new label replaces what readers see without deleting the
+    earlier version; a rerun with the same label (a retried run) is skipped,
+    so rows are never written twice.
     """
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
+    from coursepulse.sources.versioned import VersionedTable
 
+    table = VersionedTable(df.sparkSession, path, df.schema)
+    table.commit(df, label)
+    return table.read()
 
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

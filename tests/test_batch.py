@@ -21,3 +21,19 @@ def test_batch_writes_each_analysis(spark):
     assert again == counts
     periods = VersionedTable(spark, f"{out}/subscription_periods", CORE["subscription_periods"](spark, base).schema)
     assert periods.labels() == {"first", "second"}
+
+
+def test_load_rerun_replaces_outputs(spark):
+    from coursepulse.plans.quality import load_learning_tables
+
+    base = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = sorted(tuple(r) for r in load_learning_tables(Tables(spark, base), out, run_label="a").collect())
+    second = sorted(tuple(r) for r in load_learning_tables(Tables(spark, base), out, run_label="b").collect())
+    retried = sorted(tuple(r) for r in load_learning_tables(Tables(spark, base), out, run_label="b").collect())
+    assert first == second == retried
+    raw = Tables(spark, base).student_learning.count()
+    clean = VersionedTable(spark, f"{out}/clean/student_learning", Tables(spark, base).student_learning.schema)
+    quarantine_rows = dict((r[0], r[3]) for r in second)["student_learning"]
+    assert clean.read().count() + quarantine_rows == raw
+    assert clean.labels() == {"a", "b"}
