@@ -17,6 +17,7 @@ the whole table.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -24,14 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("parts", T.ArrayType(T.StringType())),
-    ]
-)
-
 _BUCKET = "_bucket"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -56,14 +49,34 @@ class VersionedTable:
 
     # Commit log -----------------------------------------------------------------
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def _commits(self) -> list[tuple[int, str, list[str]]]:
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/commits").collect()
-        except Exception as err:  # the log does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted((r.version, r.label, list(r.parts or [])) for r in rows)
+        """The commit records, read straight from the file system: a few bytes
+        per commit, so no Spark job is needed."""
+        folder, fs = self._fs(f"{self.root}/commits")
+        if not fs.exists(folder):
+            return []
+        records = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if not name.endswith(".json"):
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+                )
+                line = reader.readLine()
+            finally:
+                stream.close()
+            if line:
+                r = json.loads(line)
+                records.append((int(r["version"]), r["label"], list(r["parts"])))
+        return sorted(records)
 
     def labels(self) -> set[str]:
         return {label for _, label, _ in self._commits()}
@@ -73,8 +86,15 @@ class VersionedTable:
         return commits[-1][0] if commits else -1
 
     def _record(self, version: int, label: str, parts: list[str]) -> None:
-        record = self.spark.createDataFrame([(version, label, parts)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
+        """Write one commit record; creating the file fails if another writer
+        already committed this version, so two commits never share a number."""
+        path, fs = self._fs(f"{self.root}/commits/v{version:08d}.json")
+        stream = fs.create(path, False)
+        try:
+            payload = json.dumps({"version": version, "label": label, "parts": parts}) + "\n"
+            stream.write(bytearray(payload.encode("utf-8")))
+        finally:
+            stream.close()
 
     # Reading ------------------------------------------------------------------------
 
@@ -99,10 +119,7 @@ class VersionedTable:
 
     def _bucket_dirs(self, path: str) -> dict[int, str]:
         """Bucket folders written under ``path`` (a directory listing, no scan)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
+        hpath, fs = self._fs(path)
         found = {}
         if not fs.exists(hpath):
             return found
