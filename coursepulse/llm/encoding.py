@@ -11,6 +11,7 @@ tokenizer whole.  Either way the ids are those of the tokenizer.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterable
 
@@ -39,33 +40,31 @@ class TextEncoder:
     """Encodes texts with a tokenizer file; ids come as little-endian unsigned
     32-bit buffers, ready for checksums and numpy."""
 
-    def __init__(self, path: str, cached_words: int = 300_000):
+    def __init__(self, path: str, cached_words: int = 600_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already fill the cores
         self.tokenizer = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            layout = json.load(file)
         self.cached_words = cached_words
         self.cache: dict[str, bytes] = {}
         self.words = None
         self.lower = False
-        split, normalizer = layout["pre_tokenizer"] or {}, layout["normalizer"]
+        split, normalizer = (
+            json.loads(step.__getstate__()) if step else {} for step in (self.tokenizer.pre_tokenizer, self.tokenizer.normalizer)
+        )
         if split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not normalizer:
             self.words, self.separator = _plain_pattern(BYTE_LEVEL_WORDS), "\n"
-        elif [n["type"] for n in (normalizer or {}).get("normalizers", [])] == LOWER_CASE:
+        elif [n["type"] for n in normalizer.get("normalizers", [])] == LOWER_CASE:
             first = split["pretokenizers"][0]
             if first["type"] == "Split" and first["behavior"] == "Removed" and first["invert"]:
                 self.words, self.separator = _plain_pattern(first["pattern"]["Regex"]), " "
                 self.lower = True
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        cut = [self._cut(text) for text in texts]
-        out = []
-        for start in range(0, len(cut), 64):
-            part = cut[start : start + 64]
-            self._learn({word for words in part if isinstance(words, list) for word in words})
-            out += [
-                b"".join(map(self.cache.__getitem__, words)) if isinstance(words, list) else self._whole(words)
-                for words in part
-            ]
+        texts, out = list(texts), []
+        for start in range(0, len(texts), 256):
+            part = [self._cut(text) for text in texts[start : start + 256]]
+            self._learn(set().union(*[words for words in part if isinstance(words, list)]))
+            known = self.cache.__getitem__
+            out += [b"".join(map(known, words)) if isinstance(words, list) else self._whole(words) for words in part]
         return out
 
     def _cut(self, text: str) -> list[str] | str:
@@ -79,10 +78,11 @@ class TextEncoder:
     def _learn(self, words: set[str]) -> None:
         if len(self.cache) + len(words) > self.cached_words:
             self.cache.clear()
-        new = [word for word in words if word not in self.cache]
-        for word in [word for word in new if word.isspace()]:
-            self.cache[word] = self._whole(word)
-        new = [word for word in new if not word.isspace()]
+        new = list(words.difference(self.cache))
+        if self.separator == "\n":
+            for word in filter(str.isspace, new):
+                self.cache[word] = self._whole(word)
+            new = [word for word in new if word not in self.cache]
         # Lists of words go through the tokenizer as one text each; it reports
         # for every id the number of the word, or separator, it belongs to.
         lists = [new[i : i + 1000] for i in range(0, len(new), 1000)]
