@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-from conftest import TABLE_NAMES
+from snapshots import TABLE_NAMES
 
 
 def duck_rows(base: str, sql: str):

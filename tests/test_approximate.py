@@ -5,7 +5,7 @@ import math
 import pytest
 
 from compare import duck_rows
-from conftest import data_dir
+from snapshots import data_dir
 from coursepulse.plans import approximate
 from coursepulse.sources import Tables
 

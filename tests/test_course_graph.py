@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duck_rows
-from conftest import data_dir
+from snapshots import data_dir
 from coursepulse.operators.cooccurrence import pair_products
 from coursepulse.plans.course_graph import (
     course_co_watch_pairs,

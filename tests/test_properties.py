@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from snapshots import data_dir
 from coursepulse.catalog import JOBS
 from coursepulse.operators import bucket_expr, bucket_labels
 from coursepulse.plans.activity import onboarding_status

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir
+from snapshots import data_dir
 from coursepulse.catalog import JOBS
 from coursepulse.plans.reference_sql import reference_sql, reference_sql_names
 
