@@ -1,16 +1,14 @@
 -- Each certificate and whether its holder was paying on the issue day.
-WITH periods AS (
-  SELECT purchase_id, student_id, purchase_type, date_purchased AS date_start,
-         CAST(COALESCE(date_refunded,
-              CASE purchase_type WHEN 0 THEN date_purchased + INTERVAL 1 MONTH
-                                 WHEN 1 THEN date_purchased + INTERVAL 3 MONTH
-                                 WHEN 2 THEN date_purchased + INTERVAL 12 MONTH END) AS DATE) AS date_end
-  FROM (SELECT DISTINCT * FROM student_purchases) p
-),
-c AS (SELECT certificate_id, student_id, certificate_type, CAST(date_issued AS DATE) AS date_issued
-      FROM student_certificates)
-SELECT c.certificate_id, c.student_id, c.certificate_type, c.date_issued, CAST(MAX(CASE WHEN p.date_start IS NULL AND p.date_end IS NULL THEN 0
-                  WHEN c.date_issued BETWEEN p.date_start AND p.date_end THEN 1
-                  WHEN c.date_issued NOT BETWEEN p.date_start AND p.date_end THEN 0 END) AS INTEGER) AS paid
-FROM c LEFT JOIN periods p ON c.student_id = p.student_id
-GROUP BY c.certificate_id, c.student_id, c.certificate_type, c.date_issued
+-- A day is paid when some period holds it, free when some period is known not to or
+-- there is no period, and undecided otherwise.
+WITH plans(purchase_type, months) AS (VALUES (0, 1), (1, 3), (2, 12)),
+periods AS (
+  SELECT DISTINCT student_id, date_purchased AS first_day,
+         COALESCE(date_refunded, CAST(date_purchased + to_months(months) AS DATE)) AS last_day
+  FROM student_purchases LEFT JOIN plans USING (purchase_type)
+)
+SELECT c.certificate_id, c.student_id, c.certificate_type, CAST(c.date_issued AS DATE) AS date_issued,
+       CASE WHEN COUNT(p.student_id) = 0 THEN 0
+            ELSE CAST(BOOL_OR(CAST(c.date_issued AS DATE) >= p.first_day AND CAST(c.date_issued AS DATE) <= p.last_day) AS INTEGER) END AS paid
+FROM student_certificates c LEFT JOIN periods p USING (student_id)
+GROUP BY ALL

@@ -1,15 +1,14 @@
--- Distinct engaged student-days and their paid flag.
-WITH periods AS (
-  SELECT purchase_id, student_id, purchase_type, date_purchased AS date_start,
-         CAST(COALESCE(date_refunded,
-              CASE purchase_type WHEN 0 THEN date_purchased + INTERVAL 1 MONTH
-                                 WHEN 1 THEN date_purchased + INTERVAL 3 MONTH
-                                 WHEN 2 THEN date_purchased + INTERVAL 12 MONTH END) AS DATE) AS date_end
-  FROM (SELECT DISTINCT * FROM student_purchases) p
-),
-days AS (SELECT DISTINCT student_id, date_engaged FROM student_engagement)
-SELECT d.student_id, d.date_engaged, CAST(MAX(CASE WHEN p.date_start IS NULL AND p.date_end IS NULL THEN 0
-                  WHEN d.date_engaged BETWEEN p.date_start AND p.date_end THEN 1
-                  WHEN d.date_engaged NOT BETWEEN p.date_start AND p.date_end THEN 0 END) AS INTEGER) AS paid
-FROM days d LEFT JOIN periods p ON d.student_id = p.student_id
+-- Distinct engaged student-days and their paid status.
+-- A day is paid when some period holds it, free when some period is known not to or
+-- there is no period, and undecided otherwise.
+WITH plans(purchase_type, months) AS (VALUES (0, 1), (1, 3), (2, 12)),
+periods AS (
+  SELECT DISTINCT student_id, date_purchased AS first_day,
+         COALESCE(date_refunded, CAST(date_purchased + to_months(months) AS DATE)) AS last_day
+  FROM student_purchases LEFT JOIN plans USING (purchase_type)
+)
+SELECT d.student_id, d.date_engaged,
+       CASE WHEN COUNT(p.student_id) = 0 THEN 0
+            ELSE CAST(BOOL_OR(d.date_engaged >= p.first_day AND d.date_engaged <= p.last_day) AS INTEGER) END AS paid
+FROM (SELECT DISTINCT student_id, date_engaged FROM student_engagement) d LEFT JOIN periods p USING (student_id)
 GROUP BY d.student_id, d.date_engaged

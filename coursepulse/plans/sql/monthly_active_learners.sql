@@ -1,11 +1,11 @@
 -- Distinct active, watching and paying learners per month.
-WITH periods AS (
-  SELECT purchase_id, student_id, purchase_type, date_purchased AS date_start,
-         CAST(COALESCE(date_refunded,
-              CASE purchase_type WHEN 0 THEN date_purchased + INTERVAL 1 MONTH
-                                 WHEN 1 THEN date_purchased + INTERVAL 3 MONTH
-                                 WHEN 2 THEN date_purchased + INTERVAL 12 MONTH END) AS DATE) AS date_end
-  FROM (SELECT DISTINCT * FROM student_purchases) p
+-- A day is paid when some period holds it, free when some period is known not to or
+-- there is no period, and undecided otherwise.
+WITH plans(purchase_type, months) AS (VALUES (0, 1), (1, 3), (2, 12)),
+periods AS (
+  SELECT DISTINCT student_id, date_purchased AS first_day,
+         COALESCE(date_refunded, CAST(date_purchased + to_months(months) AS DATE)) AS last_day
+  FROM student_purchases LEFT JOIN plans USING (purchase_type)
 ),
 a AS (
   SELECT student_id, date_watched AS day, 1 AS v FROM student_learning WHERE student_id IS NOT NULL AND date_watched IS NOT NULL
@@ -15,9 +15,8 @@ a AS (
 d AS (SELECT student_id, day, MAX(v) AS v FROM a GROUP BY student_id, day),
 dp AS (
   SELECT d.student_id, d.day, d.v,
-         MAX(CASE WHEN p.date_start IS NULL AND p.date_end IS NULL THEN 0
-                  WHEN d.day BETWEEN p.date_start AND p.date_end THEN 1
-                  WHEN d.day NOT BETWEEN p.date_start AND p.date_end THEN 0 END) AS paid
+         CASE WHEN COUNT(p.student_id) = 0 THEN 0
+            ELSE CAST(BOOL_OR(d.day >= p.first_day AND d.day <= p.last_day) AS INTEGER) END AS paid
   FROM d LEFT JOIN periods p ON d.student_id = p.student_id GROUP BY d.student_id, d.day, d.v
 )
 SELECT CAST(date_trunc('month', day) AS DATE) AS month, CAST(COUNT(DISTINCT student_id) AS BIGINT) AS active_learners,

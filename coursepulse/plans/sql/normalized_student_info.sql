@@ -1,4 +1,4 @@
 -- One row per student with a trimmed, upper-cased country code.
 SELECT DISTINCT student_id, date_registered,
-       CASE WHEN UPPER(TRIM(student_country)) = '' THEN NULL ELSE UPPER(TRIM(student_country)) END AS student_country
+       NULLIF(UPPER(REGEXP_REPLACE(student_country, '^\s+|\s+$', '', 'g')), '') AS student_country
 FROM student_info
