@@ -44,6 +44,6 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 
 
 def clean_code(c: str | Column) -> Column:
-    """Trim white space and upper-case a code; empty or NULL becomes NULL."""
-    v = F.upper(F.trim(_col(c)))
+    """Upper-case a code without the white space around it; empty or NULL becomes NULL."""
+    v = F.upper(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
     return F.when(v == "", F.lit(None).cast("string")).otherwise(v)

@@ -62,19 +62,19 @@ def flag_in_period(
 ) -> DataFrame:
     """Point-in-time flag: does any of the key's intervals contain ``at``?
 
-    Returns one row per distinct row of ``facts`` with ``flag`` = the largest
-    non-NULL per-interval flag (1 inside, 0 outside, 0 with no interval, NULL
-    when every interval is undecidable).  ``facts`` should already be reduced
-    to its grain, so that the join multiplies few rows: the left join shuffles
-    both sides by ``key`` and the regrouping reuses that partitioning.
+    Returns the rows of ``facts`` with ``flag`` = the largest non-NULL
+    per-interval flag (1 inside, 0 outside, 0 with no interval, NULL when every
+    interval is undecidable).  Each key brings its distinct intervals as one
+    array, so the join neither multiplies facts nor needs regrouping, and
+    adaptive execution can split a key with very many facts between tasks.
     """
-    cols = facts.columns
-    p = periods.select(
-        F.col(key).alias("__k"), F.col(start).alias("__s"), F.col(end).alias("__e")
-    ).dropDuplicates()
-    joined = facts.join(p, facts[key] == p["__k"], "left")
-    return joined.groupBy(*cols).agg(
-        F.max(in_period_flag(F.col(at), F.col("__s"), F.col("__e"))).alias(flag)
+    intervals = periods.groupBy(F.col(key).alias("__k")).agg(
+        F.collect_set(F.struct(F.col(start).alias("s"), F.col(end).alias("e"))).alias("__intervals")
+    )
+    flags = F.transform("__intervals", lambda i: in_period_flag(F.col(at), i["s"], i["e"]))
+    joined = facts.join(intervals, facts[key] == intervals["__k"], "left")
+    return joined.select(
+        *facts.columns, F.when(F.col("__intervals").isNull(), 0).otherwise(F.array_max(flags)).alias(flag)
     )
 
 

@@ -177,13 +177,11 @@ def course_paid_free_minutes(
     learning: DataFrame, periods: DataFrame, courses: DataFrame
 ) -> DataFrame:
     """Per catalog course: minutes on paid, free and undecided student-days."""
-    dated = learning.where(F.col("date_watched").isNotNull())
+    dated = learning.where(F.col("date_watched").isNotNull() & F.col("student_id").isNotNull())
     per_course_day = dated.groupBy("student_id", "date_watched", "course_id").agg(
         F.sum("minutes_watched").alias("__m")
     )
-    days = dated.select("student_id", "date_watched").distinct()
-    day_paid = flag_in_period(days, periods, "student_id", "date_watched")
-    rows = per_course_day.join(day_paid, ["student_id", "date_watched"]).join(
+    rows = flag_in_period(per_course_day, periods, "student_id", "date_watched").join(
         courses.select("course_id"), "course_id"
     )
 

@@ -19,7 +19,7 @@ from coursepulse.sources import Tables
 PERIOD_COLUMNS = ["purchase_id", "student_id", "purchase_type", "date_start", "date_end"]
 
 # Name of the temporary view that holds the periods of the last run.
-PERIODS_VIEW = "purchases_info"
+PERIODS_VIEW = "subscription_periods"
 
 
 def subscription_periods(purchases: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def certificate_paid_status(certificates: DataFrame, periods: DataFrame) -> Data
     """Each certificate with whether its holder was paying on the issue day."""
     certs = certificates.select(
         "certificate_id", "student_id", "certificate_type", as_day("date_issued").alias("date_issued")
-    )
+    ).distinct()
     return flag_in_period(certs, periods, "student_id", "date_issued").select(
         "certificate_id", "student_id", "certificate_type", "date_issued", "paid"
     )
@@ -74,7 +74,7 @@ def certificate_paid_status(certificates: DataFrame, periods: DataFrame) -> Data
 
 
 def run_subscription_periods(spark: SparkSession, base: str) -> DataFrame:
-    """Periods of a snapshot, also registered as the view ``purchases_info``."""
+    """Periods of a snapshot, also registered as the view ``subscription_periods``."""
     periods = subscription_periods(Tables(spark, base).student_purchases)
     periods.createOrReplaceTempView(PERIODS_VIEW)
     return periods
