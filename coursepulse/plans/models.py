@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -18,7 +19,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ RECO_TRAIN_LAST = dt.date(2022, 9, 30)
 RECO_HOLDOUT_LAST = dt.date(2022, 10, 31)
 RECO_VALIDATION_FIRST = dt.date(2022, 9, 1)
 RECO_TOP = 10
+# Blocks in which ids are numbered.
+ID_BLOCKS = 1000
 
 SEED = 7
 
@@ -52,6 +55,12 @@ def _save_metrics(spark: SparkSession, folder: str, metrics: dict[str, float]) -
     log.info("metrics %s", metrics)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once, for the several passes that fitting and scoring make."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _auc(scored: DataFrame, label: str) -> float:
     if scored.select(label).distinct().count() < 2:
         return float("nan")
@@ -151,6 +160,7 @@ def renewal_prediction(
     spark = purchases.sparkSession
     rows = renewal_rows(purchases, last_end)
     data = renewal_features(rows, learning, engagement).withColumn("label", F.col("renewed").cast("double"))
+    data = _written(data, f"{model_dir}/features")
     model = _classifier(RENEWAL_FEATURES, "label").fit(data.where(F.col("date_end") < F.lit(train_before)))
     model.write().save(f"{model_dir}/model")
     scored = model.transform(data)
@@ -219,6 +229,7 @@ def exam_pass_prediction(
     data = exam_pass_features(attempts, exams, learning).where(F.col("exam_passed").isin(0, 1)).withColumn(
         "label", F.col("exam_passed").cast("double")
     )
+    data = _written(data, f"{model_dir}/features")
     model = _classifier(EXAM_FEATURES, "label").fit(data.where(F.col("date_exam_completed") < F.lit(train_before)))
     model.write().save(f"{model_dir}/model")
     scored = model.transform(data)
@@ -234,7 +245,7 @@ def exam_pass_prediction(
 # Segments ------------------------------------------------------------------------------------------
 
 
-SEGMENT_FEATURES = ["log_minutes", "active_days", "courses", "exams", "purchases"]
+SEGMENT_FEATURES = ["minutes", "active_days", "courses", "exams", "purchases"]
 
 
 def learner_profiles(
@@ -255,21 +266,25 @@ def learner_profiles(
     out = people
     for part in (watched, days, exams, bought):
         out = out.join(part, "student_id", "left")
-    out = out.fillna(0, subset=["minutes", "courses", "active_days", "exams", "purchases"])
-    return out.withColumn("log_minutes", F.log1p(F.greatest(F.col("minutes"), F.lit(0.0))))
+    return out.fillna(0, subset=SEGMENT_FEATURES)
 
 
 def learner_segments(
     students: DataFrame, learning: DataFrame, engagement: DataFrame, attempts: DataFrame, purchases: DataFrame,
     model_dir: str, k: int = SEGMENTS,
 ) -> DataFrame:
-    """Each registered student's behaviour segment (KMeans over standardised
-    profile features), with the features it was placed by."""
+    """Each registered student's behaviour segment, with the features it was placed by.
+
+    KMeans runs over the standardised logarithms of the features, so that one
+    shared account with very many records is no segment of its own.
+    """
     spark = students.sparkSession
     profiles = learner_profiles(students, learning, engagement, attempts, purchases)
+    logs = {f"log_{name}": F.log1p(F.greatest(F.col(name), F.lit(0)).cast("double")) for name in SEGMENT_FEATURES}
+    profiles = _written(profiles.withColumns(logs), f"{model_dir}/features")
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw_features"),
+            VectorAssembler(inputCols=list(logs), outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             KMeans(featuresCol="features", predictionCol="segment", k=k, seed=SEED, maxIter=50),
         ]
@@ -321,27 +336,48 @@ def _popular_candidates(students_seen: DataFrame, popular: DataFrame, top: int)
     )
 
 
-def _als_candidates(model, students_seen: DataFrame, top: int, bands) -> DataFrame:
+def _numbered(ids: DataFrame, number_as: str) -> DataFrame:
+    """Each distinct id with a small integer of its own, as ALS needs.
+
+    Ids are numbered within blocks, so no task has to sort all of them.
+    """
+    (name,) = ids.columns
+    block = F.pmod(F.xxhash64(name), F.lit(ID_BLOCKS))
+    place = F.row_number().over(Window.partitionBy(block).orderBy(name)) - 1
+    return ids.distinct().select(name, (place * ID_BLOCKS + block).cast("int").alias(number_as))
+
+
+def _fit_als(watched: DataFrame, folder: str) -> tuple[ALSModel, DataFrame, DataFrame]:
+    """An implicit-feedback model, and the numbers it knows students and courses by."""
+    users = _written(_numbered(watched.select("student_id"), "user"), f"{folder}/users")
+    items = _written(_numbered(watched.select("course_id"), "item"), f"{folder}/items")
+    als = ALS(
+        userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=8, regParam=0.05,
+        alpha=20.0, maxIter=12, seed=SEED, coldStartStrategy="drop", nonnegative=True,
+    )
+    model = als.fit(watched.join(users, "student_id").join(items, "course_id").select("user", "item", "strength"))
+    model.write().save(f"{folder}/model")
+    return model, users, items
+
+
+def _als_candidates(fitted: tuple[ALSModel, DataFrame, DataFrame], students_seen: DataFrame, top: int) -> DataFrame:
+    model, users, items = fitted
     parts = []
-    for low, high in bands:
-        band = students_seen.where((F.col("n_seen") > low) & (F.col("n_seen") <= high)).select(
-            F.col("student_id").cast("int").alias("user")
-        )
-        recs = model.recommendForUserSubset(band, top + high)
+    for low, high in _tiers(students_seen):
+        band = students_seen.where((F.col("n_seen") > low) & (F.col("n_seen") <= high)).join(users, "student_id")
+        recs = model.recommendForUserSubset(band.select("user"), top + high)
         parts.append(recs.select("user", F.explode("recommendations").alias("r")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        F.col("user").cast("bigint").alias("student_id"), F.col("r.item").cast("bigint").alias("course_id"),
-        F.lit(0).alias("source"), F.col("r.rating").cast("double").alias("score"),
+    out = reduce(DataFrame.unionByName, parts).select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("rating"))
+    return out.join(users, "user").join(items, "item").select(
+        "student_id", "course_id", F.lit(0).alias("source"), F.col("rating").cast("double").alias("score")
     )
 
 
-def _recommend(train: DataFrame, catalog: DataFrame, top: int, use_als: bool, rank: int = 8):
+def _recommend(
+    train: DataFrame, watched: DataFrame, catalog: DataFrame, top: int, fitted: tuple | None = None
+) -> DataFrame:
     """Top ``top`` unseen catalog courses per student with training records:
-    ALS candidates first (when ``use_als``), then by popularity."""
-    watched = _watched(train, catalog)
+    those of the ``fitted`` model first, if there is one, then by popularity."""
     learners = train.select("student_id").distinct()
     seen = learners.join(watched.groupBy("student_id").agg(F.count(F.lit(1)).alias("n_seen")), "student_id", "left").fillna(
         0, subset=["n_seen"]
@@ -353,23 +389,14 @@ def _recommend(train: DataFrame, catalog: DataFrame, top: int, use_als: bool, ra
         .withColumn("pop_rank", F.row_number().over(Window.orderBy(F.desc("records"), "course_id")))
     )
     candidates = _popular_candidates(seen, popular, top)
-    model = None
-    if use_als:
-        als = ALS(
-            userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=rank, regParam=0.05,
-            alpha=20.0, maxIter=12, seed=SEED, coldStartStrategy="drop", nonnegative=True,
-        )
-        model = als.fit(watched.select(
-            F.col("student_id").cast("int").alias("user"), F.col("course_id").cast("int").alias("item"), "strength"
-        ))
-        candidates = _als_candidates(model, seen, top, _tiers(seen)).unionByName(candidates)
+    if fitted:
+        candidates = _als_candidates(fitted, seen, top).unionByName(candidates)
     fresh = candidates.join(watched.select("student_id", "course_id"), ["student_id", "course_id"], "left_anti")
     first = fresh.groupBy("student_id", "course_id").agg(F.min(F.struct("source", (-F.col("score")).alias("neg"))).alias("best"))
     order = Window.partitionBy("student_id").orderBy(F.col("best.source"), F.col("best.neg"), "course_id")
-    recs = first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+    return first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
         "student_id", F.col("rank").cast("int"), "course_id"
     )
-    return recs, model
 
 
 def held_out_recall(recs: DataFrame, train: DataFrame, held_out: DataFrame) -> float:
@@ -383,12 +410,6 @@ def held_out_recall(recs: DataFrame, train: DataFrame, held_out: DataFrame) -> f
     return hits.count() / total if total else float("nan")
 
 
-def _check_int_ids(learning: DataFrame) -> None:
-    top = learning.agg(F.max(F.abs("student_id")), F.max(F.abs("course_id"))).first()
-    if any(v is not None and v > 2**31 - 1 for v in top):
-        raise ValueError("ALS needs student and course ids within the 32-bit integer range")
-
-
 def course_recommendations(
     learning: DataFrame, courses: DataFrame, model_dir: str,
     train_last=RECO_TRAIN_LAST, holdout_last=RECO_HOLDOUT_LAST, validation_first=RECO_VALIDATION_FIRST,
@@ -396,34 +417,31 @@ def course_recommendations(
 ) -> DataFrame:
     """Ten unwatched catalog courses per learner with training records.
 
-    ALS on implicit feedback is used when it beats the popularity list on a
-    validation month held back from the training records; popularity fills
-    lists ALS cannot complete.  The final model is refit on all training
-    records and saved with held-out recall beside the popularity baseline.
+    A model of implicit feedback (ALS) is fitted on all training records and
+    saved with its held-out recall.  Its courses lead the lists when they beat
+    the popularity list on a validation month held back from training;
+    otherwise, and where it knows too few, courses go by how often they are watched.
     """
-    spark = learning.sparkSession
-    _check_int_ids(learning)
     catalog = courses.select("course_id").distinct()
     dated = learning.where(F.col("date_watched").isNotNull() & F.col("student_id").isNotNull())
     train = dated.where(F.col("date_watched") <= F.lit(train_last))
     held_out = dated.where((F.col("date_watched") > F.lit(train_last)) & (F.col("date_watched") <= F.lit(holdout_last)))
 
-    fit_part = train.where(F.col("date_watched") < F.lit(validation_first))
-    check_part = train.where(F.col("date_watched") >= F.lit(validation_first))
-    als_val, _ = _recommend(fit_part, catalog, top, use_als=True)
-    pop_val, _ = _recommend(fit_part, catalog, top, use_als=False)
-    use_als = held_out_recall(als_val, fit_part, check_part) >= held_out_recall(pop_val, fit_part, check_part)
-
-    recs, model = _recommend(train, catalog, top, use_als=use_als)
-    baseline = _recommend(train, catalog, top, use_als=False)[0] if use_als else recs
-    if model is not None:
-        model.write().save(f"{model_dir}/model")
-    _save_metrics(spark, model_dir, {
-        "uses_als": float(use_als),
-        "held_out_recall": held_out_recall(recs, train, held_out),
-        "popularity_recall": held_out_recall(baseline, train, held_out),
-    })
-    return recs
+    earlier = train.where(F.col("date_watched") < F.lit(validation_first))
+    month = train.where(F.col("date_watched") >= F.lit(validation_first))
+    watched = _written(_watched(earlier, catalog), f"{model_dir}/validation/watched")
+    trial = _recommend(earlier, watched, catalog, top, _fit_als(watched, f"{model_dir}/validation"))
+    use_als = held_out_recall(trial, earlier, month) >= held_out_recall(
+        _recommend(earlier, watched, catalog, top), earlier, month
+    )
+
+    watched = _written(_watched(train, catalog), f"{model_dir}/watched")
+    by_model = _written(_recommend(train, watched, catalog, top, _fit_als(watched, model_dir)), f"{model_dir}/model_lists")
+    popular = _written(_recommend(train, watched, catalog, top), f"{model_dir}/popularity_lists")
+    recalls = {"model_recall": held_out_recall(by_model, train, held_out), "popularity_recall": held_out_recall(popular, train, held_out)}
+    recalls["held_out_recall"] = recalls["model_recall" if use_als else "popularity_recall"]
+    _save_metrics(learning.sparkSession, model_dir, {"uses_als": float(use_als)} | recalls)
+    return by_model if use_als else popular
 
 
 # Jobs over a snapshot folder ------------------------------------------------------------------------------

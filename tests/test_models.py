@@ -3,12 +3,14 @@
 import glob
 import os
 import tempfile
+from collections import Counter
 
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from compare import duck_rows
-from conftest import data_dir
+from snapshots import data_dir
 from coursepulse.plans import models
 from coursepulse.sources import Tables
 
@@ -98,7 +100,9 @@ def test_segments_cover_every_student(spark, outdir):
     rows = got.collect()
     students = t.student_info.select("student_id").distinct().count()
     assert len(rows) == students == len({r.student_id for r in rows})
-    assert {r.segment for r in rows} <= set(range(models.SEGMENTS))
+    sizes = Counter(r.segment for r in rows)
+    assert set(sizes) <= set(range(models.SEGMENTS))
+    assert len(sizes) > 1 and min(sizes.values()) > 1
 
 
 def test_recommendations_laws(spark, outdir):
@@ -125,3 +129,10 @@ def test_recommendations_laws(spark, outdir):
         assert len({c for _, c in lst}) == len(lst) <= 10
     m = read_metrics(spark, folder)
     assert m["held_out_recall"] >= m["popularity_recall"]
+    assert ALSModel.load(os.path.join(folder, "model")).rank == 8
+
+
+def test_large_ids_get_small_numbers(spark):
+    ids = spark.range(5000).select((F.col("id") * 2**40).alias("student_id"))
+    numbers = [r.user for r in models._numbered(ids.unionAll(ids), "user").collect()]
+    assert len(numbers) == len(set(numbers)) == 5000 and max(numbers) < 100_000
