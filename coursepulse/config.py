@@ -19,11 +19,6 @@ EXAM_TRACK_FINAL = 3
 CERT_COURSE = 1
 CERT_TRACK = 2
 
-# Hash buckets of keyed tables that are upserted or merged (per student, per
-# purchase).  A merge rewrites only the buckets its batch touches, so more
-# buckets mean smaller rewrites; size it so a bucket holds a few hundred MB.
-KEYED_TABLE_BUCKETS = 16
-
 # Settings a cluster session should carry for these jobs.  Adaptive execution
 # re-plans joins from measured stage sizes (turning small sides into broadcasts
 # only after measuring them), coalesces small shuffle partitions and splits

@@ -6,17 +6,13 @@ the written track-progress table.  Reading written tables back cuts each
 downstream plan's lineage, so a lost executor late in the run recomputes from
 Parquet, not from the raw exports.
 
-Each analysis is a versioned table under the output folder
-(``<out>/<analysis>``).  A run commits one new version of every table under
-one run label; readers see the latest committed version, so a rerun replaces
-all outputs without deleting anything.  An analysis that fails raises and
-fails the run.
+Each analysis has its own table under the output folder (``<out>/<analysis>``),
+and readers see the last finished run of it, so a rerun replaces all outputs.
+An analysis that fails raises and fails the run.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +28,8 @@ from coursepulse.plans.subscriptions import (
 )
 from coursepulse.plans.tracks import track_funnel, track_funnel_wide, track_progress
 from coursepulse.plans.watch_buckets import paid_watch_buckets, pre_conversion_watch_buckets
-from coursepulse.sources import Tables, work_dir
-from coursepulse.sources.output import publish
+from coursepulse.sources import Tables, result_dir
+from coursepulse.sources.batches import publish
 
 ANALYSES = (
     "engaged_student_count",
@@ -53,17 +49,14 @@ ANALYSES = (
 )
 
 
-def learner_analytics_batch(
-    tables: Tables, out_root: str, as_of=DEFAULT_AS_OF, run_label: str | None = None
-) -> DataFrame:
+def learner_analytics_batch(tables: Tables, out_root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write each core analysis under ``out_root``; return ``(analysis,
     row_count)`` counted from the written tables."""
-    label = run_label or f"run-{uuid.uuid4().hex}"
     t = tables
     written: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        written[name] = publish(df, f"{out_root}/{name}", label)
+        written[name] = publish(df, f"{out_root}/{name}")
         return written[name]
 
     periods = put("subscription_periods", subscription_periods(t.student_purchases))
@@ -106,4 +99,4 @@ def learner_analytics_batch(
 
 
 def run_learner_analytics_batch(spark: SparkSession, base: str) -> DataFrame:
-    return learner_analytics_batch(Tables(spark, base), work_dir(spark, "learner_analytics_batch"))
+    return learner_analytics_batch(Tables(spark, base), result_dir(spark, "learner_analytics_batch", base))

@@ -1,78 +1,51 @@
 """Keyed merges of later exports into maintained tables.
 
-Both targets are versioned Parquet tables: a merge reads the current
-version, combines it with the batch by key and commits the result as the next
-version under the batch's label.  A label already committed is skipped, so a
-batch merged again after a stop is never counted twice.
+A merge writes its batch beside the earlier ones and returns the table as it
+now stands.  Batch numbers rise; a batch merged again after a stop is never
+counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from coursepulse.config import KEYED_TABLE_BUCKETS
+from coursepulse.functions.columns import MINUTES_TOTAL
 from coursepulse.plans.subscriptions import subscription_periods
-from coursepulse.sources.versioned import VersionedTable
+from coursepulse.sources.batches import latest_rows, read_batches, write_batch
 
-PERIODS_SCHEMA = T.StructType(
-    [
-        T.StructField("purchase_id", T.LongType()),
-        T.StructField("student_id", T.LongType()),
-        T.StructField("purchase_type", T.IntegerType()),
-        T.StructField("date_start", T.DateType()),
-        T.StructField("date_end", T.DateType()),
-    ]
-)
 
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("student_id", T.LongType()),
-        T.StructField("total_minutes", T.DecimalType(22, 2)),
-        T.StructField("records", T.LongType()),
-        T.StructField("last_watched", T.DateType()),
-    ]
-)
+def current_periods(batches: DataFrame) -> DataFrame:
+    return latest_rows(batches, ["purchase_id"])
 
 
-def periods_table(spark: SparkSession, root: str, buckets: int = KEYED_TABLE_BUCKETS) -> VersionedTable:
-    return VersionedTable(spark, root, PERIODS_SCHEMA, keys=["purchase_id"], buckets=buckets)
-
-
-def totals_table(spark: SparkSession, root: str, buckets: int = KEYED_TABLE_BUCKETS) -> VersionedTable:
-    return VersionedTable(spark, root, TOTALS_SCHEMA, keys=["student_id"], buckets=buckets)
-
-
-def merge_subscription_periods(target: VersionedTable, purchases: DataFrame, label: str) -> bool:
+def merge_subscription_periods(purchases: DataFrame, target: str, batch: int) -> DataFrame:
     """Insert the periods of new purchases and replace those of known ones
     (a refund set since the last export moves ``date_end``)."""
-    return target.upsert(subscription_periods(purchases), ["purchase_id"], label)
+    periods = subscription_periods(purchases)
+    write_batch(periods, target, batch)
+    return current_periods(read_batches(purchases.sparkSession, target, periods.schema))
 
 
 def student_totals(learning: DataFrame) -> DataFrame:
     """Per student: exact minutes (null if all null), records and last watch day."""
     return learning.groupBy("student_id").agg(
-        F.sum("minutes_watched").cast("decimal(22,2)").alias("total_minutes"),
+        F.sum("minutes_watched").cast(MINUTES_TOTAL).alias("total_minutes"),
         F.count(F.lit(1)).alias("records"),
         F.max("date_watched").alias("last_watched"),
     )
 
 
-def _add_totals(current: DataFrame, batch: DataFrame) -> DataFrame:
-    c, b = current.alias("c"), batch.alias("b")
-    both_null = F.col("c.total_minutes").isNull() & F.col("b.total_minutes").isNull()
-    return c.join(b, F.col("c.student_id").eqNullSafe(F.col("b.student_id")), "full_outer").select(
-        F.coalesce("c.student_id", "b.student_id").alias("student_id"),
-        F.when(both_null, F.lit(None)).otherwise(
-            F.coalesce("c.total_minutes", F.lit(0)) + F.coalesce("b.total_minutes", F.lit(0))
-        ).cast("decimal(22,2)").alias("total_minutes"),
-        (F.coalesce("c.records", F.lit(0)) + F.coalesce("b.records", F.lit(0))).alias("records"),
-        F.greatest("c.last_watched", "b.last_watched").alias("last_watched"),
+def current_totals(batches: DataFrame) -> DataFrame:
+    return batches.groupBy("student_id").agg(
+        F.sum("total_minutes").cast(MINUTES_TOTAL).alias("total_minutes"),
+        F.sum("records").alias("records"),
+        F.max("last_watched").alias("last_watched"),
     )
 
 
-def merge_student_totals(target: VersionedTable, learning: DataFrame, label: str) -> bool:
-    """Add a batch of viewing records into the per-student totals; only the
-    buckets of students in the batch are rewritten."""
-    return target.merge(student_totals(learning), label, _add_totals)
+def merge_student_totals(learning: DataFrame, target: str, batch: int) -> DataFrame:
+    """Add a batch of viewing records into the per-student totals."""
+    totals = student_totals(learning)
+    write_batch(totals, target, batch)
+    return current_totals(read_batches(learning.sparkSession, target, totals.schema))

@@ -7,7 +7,6 @@ so heavy accounts reach the join as a single row.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,9 @@ from pyspark.sql import functions as F
 
 from coursepulse.config import DEFAULT_AS_OF, PLAN_MONTHS
 from coursepulse.functions import as_day, clean_code
-from coursepulse.sources import TABLES, Tables, work_dir
-from coursepulse.sources.output import publish
-from coursepulse.sources.tables import REQUIRED
+from coursepulse.sources import TABLES, Tables, result_dir
+from coursepulse.sources.batches import publish, published
+from coursepulse.sources.tables import REQUIRED, schema_of
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -220,47 +219,48 @@ def check_required(df: DataFrame, name: str) -> None:
         raise ValueError(f"{name} lacks required columns {missing}")
 
 
-def split_valid(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, quarantined rows with ``reason``) of one raw table.
+def typed_rows(df: DataFrame, name: str) -> DataFrame:
+    """The rows of one raw table in its declared types, each marked as clean or rejected.
 
-    A row is quarantined when a required column is NULL; ``reason`` names the
-    NULL columns.  Kept rows keep every column, ``date_issued`` as its day.
+    A row is rejected when a required column is NULL or a value does not
+    convert; ``reject_reason`` names the columns and ``rejected_row`` keeps the
+    row as it was read.  Other columns are carried through, and ``date_issued``
+    becomes its day.
     """
     check_required(df, name)
-    if "date_issued" in df.columns:
-        df = df.withColumn("date_issued", as_day("date_issued"))
-    nulls = F.filter(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in REQUIRED[name]]),
-        lambda r: r.isNotNull(),
+    faults = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in REQUIRED[name]]
+    columns = {c: F.col(f"`{c}`") for c in df.columns}
+    for field in schema_of(name):
+        if field.name in columns and df.schema[field.name].dataType != field.dataType:
+            columns[field.name] = F.col(field.name).try_cast(field.dataType)
+            unconverted = F.col(field.name).isNotNull() & columns[field.name].isNull()
+            faults.append(F.when(unconverted, F.lit(f"{field.name} is no {field.dataType.simpleString()}")))
+    if "date_issued" in columns:
+        columns["date_issued"] = as_day(columns["date_issued"])
+    reason = F.array_join(F.array_compact(F.array(*faults)), ", ")
+    rejected = reason != ""
+    return df.select(
+        *[column.alias(c) for c, column in columns.items()],
+        F.when(rejected, reason).alias("reject_reason"),
+        F.when(rejected, F.to_json(F.struct("*"))).alias("rejected_row"),
+        F.when(rejected, "rejected").otherwise("clean").alias("load_status"),
     )
-    tagged = df.withColumn("reason", F.array_join(nulls, ", "))
-    kept = tagged.where(F.col("reason") == "").drop("reason")
-    bad = tagged.where(F.col("reason") != "")
-    return kept, bad
 
 
-def load_learning_tables(tables: Tables, out_dir: str, run_label: str | None = None) -> DataFrame:
-    """Write typed clean tables and a quarantine of rejected rows under
-    ``out_dir``; return rows read, kept and quarantined per table.
+def load_learning_tables(tables: Tables, out_dir: str) -> DataFrame:
+    """Write every table in its declared types under ``out_dir``; return rows
+    read, kept and quarantined per table.
 
-    Each output is a versioned table: a rerun into the same folder replaces
-    the visible version, and a retried run with the same label is skipped.
+    A table is scanned once and written in two parts, ``load_status=clean`` and
+    ``load_status=rejected``.  A rerun into the same folder replaces what
+    :func:`clean_table` and :func:`rejected_rows` return.
     """
-    label = run_label or f"run-{uuid.uuid4().hex}"
     counts = []
     for name in TABLES:
-        raw = tables[name]
-        kept, bad = split_valid(raw, name)
-        clean = publish(kept, f"{out_dir}/clean/{name}", label)
-        quarantined = publish(bad, f"{out_dir}/quarantine/{name}", label)
-        written = clean.select(F.lit(1).alias("__kept")).unionByName(
-            quarantined.select(F.lit(0).alias("__kept"))
-        )
+        written = publish(typed_rows(tables[name], name), f"{out_dir}/{name}", ["load_status"])
+        kept = F.count_if(F.col("load_status") == "clean")
         counts.append(
-            written.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.coalesce(F.sum("__kept"), F.lit(0)).cast("bigint").alias("rows_kept"),
-            ).select(
+            written.agg(F.count(F.lit(1)).alias("rows_read"), kept.alias("rows_kept")).select(
                 F.lit(name).alias("table_name"),
                 "rows_read",
                 "rows_kept",
@@ -270,6 +270,21 @@ def load_learning_tables(tables: Tables, out_dir: str, run_label: str | None = N
     return _union(counts)
 
 
+def _loaded(tables: Tables, out_dir: str, name: str, status: str) -> DataFrame:
+    rows = published(tables.spark, f"{out_dir}/{name}", typed_rows(tables[name], name).schema)
+    return rows.where(F.col("load_status") == status)
+
+
+def clean_table(tables: Tables, out_dir: str, name: str) -> DataFrame:
+    """The clean rows of a table as last loaded into ``out_dir``."""
+    return _loaded(tables, out_dir, name, "clean").drop("reject_reason", "rejected_row", "load_status")
+
+
+def rejected_rows(tables: Tables, out_dir: str, name: str) -> DataFrame:
+    """The rejected rows of a table as last loaded into ``out_dir``, as read, with the reason."""
+    return _loaded(tables, out_dir, name, "rejected").select("reject_reason", "rejected_row")
+
+
 # Jobs -------------------------------------------------------------------------------
 
 
@@ -286,16 +301,16 @@ def run_orphan_references(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_dedup_learning_records(spark: SparkSession, base: str) -> DataFrame:
-    """Write the deduplicated viewing table to this run's folder; return it."""
-    out = work_dir(spark, "dedup_learning_records")
-    return publish(dedup_learning_records(Tables(spark, base).student_learning), f"{out}/student_learning", "run")
+    """Write the deduplicated viewing table; return it."""
+    return publish(
+        dedup_learning_records(Tables(spark, base).student_learning), result_dir(spark, "dedup_learning_records", base)
+    )
 
 
 def run_invalid_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Write flagged purchases to a quarantine table; return it."""
     t = Tables(spark, base)
-    out = work_dir(spark, "invalid_purchases")
-    return publish(invalid_purchases(t.student_purchases, t.student_info), f"{out}/quarantine", "run")
+    return publish(invalid_purchases(t.student_purchases, t.student_info), result_dir(spark, "invalid_purchases", base))
 
 
 def run_activity_date_checks(spark: SparkSession, base: str) -> DataFrame:
@@ -305,9 +320,10 @@ def run_activity_date_checks(spark: SparkSession, base: str) -> DataFrame:
 
 def run_normalized_student_info(spark: SparkSession, base: str) -> DataFrame:
     """Write the clean student table; return it."""
-    out = work_dir(spark, "normalized_student_info")
-    return publish(normalized_student_info(Tables(spark, base).student_info), f"{out}/student_info", "run")
+    return publish(
+        normalized_student_info(Tables(spark, base).student_info), result_dir(spark, "normalized_student_info", base)
+    )
 
 
 def run_load_learning_tables(spark: SparkSession, base: str) -> DataFrame:
-    return load_learning_tables(Tables(spark, base), work_dir(spark, "load_learning_tables"))
+    return load_learning_tables(Tables(spark, base), result_dir(spark, "load_learning_tables", base))

@@ -1,6 +1,6 @@
-"""Reading the platform tables and writing idempotent keyed results."""
+"""Reading the platform tables and writing results that reruns replace."""
 
 from coursepulse.sources.tables import TABLES, Tables, load_tables, read_table
-from coursepulse.sources.workspace import work_dir
+from coursepulse.sources.workspace import result_dir, work_dir
 
-__all__ = ["TABLES", "Tables", "load_tables", "read_table", "work_dir"]
+__all__ = ["TABLES", "Tables", "load_tables", "read_table", "result_dir", "work_dir"]

@@ -1,8 +1,7 @@
 """Structured Streaming versions of the incremental jobs.
 
-Every job reads a table as a stream of Parquet files, keeps its running
-state in Spark's state store (aggregations and deduplication), and upserts
-each micro-batch's changed rows into a versioned target with
-``foreachBatch``.  The micro-batch id labels each target version, so a batch
-replayed after a restart from the checkpoint is applied exactly once.
+Every job reads a table as a stream of Parquet files and reduces each
+micro-batch to partial results on the result's own keys.  These are written in
+batches and combined on reading, so late rows count however late they are, and
+no state grows in the executors' memory.
 """

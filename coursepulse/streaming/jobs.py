@@ -1,265 +1,103 @@
-"""The streaming jobs.  Each ``start_*`` function starts the queries of a job
-over a feed; ``read_*`` returns the job's current target; ``run_*`` streams a
-snapshot folder's table through the job to completion and returns the
-target, which then equals the batch analysis over the whole table.
+"""The streaming jobs.
+
+Each job takes a feed and the folder of its target, works off what is new in
+the feed and returns its current result, which equals the batch analysis over
+everything that has arrived.  ``run_*`` streams a table of a snapshot folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-
-from coursepulse.config import KEYED_TABLE_BUCKETS
-from coursepulse.plans.subscriptions import (
-    PERIOD_COLUMNS,
-    certificate_paid_status,
-    subscription_periods,
-)
-from coursepulse.operators import flag_in_period
-from coursepulse.sources import Tables, work_dir
-from coursepulse.sources.versioned import VersionedTable
-from coursepulse.streaming.feeds import file_feed, upsert_stream
-
-
-
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(name, kind) for name, kind in fields])
-
-
-_DATE, _LONG, _INT, _MINUTES = T.DateType(), T.LongType(), T.IntegerType(), T.DecimalType(22, 2)
-
-
-def _await(queries: list[StreamingQuery]) -> None:
-    for q in queries:
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
 
+from coursepulse.functions.columns import MINUTES_TOTAL
+from coursepulse.plans.activity import onboarding_status
+from coursepulse.plans.subscriptions import certificate_paid_status, daily_watch_time, subscription_periods
+from coursepulse.sources import Tables, work_dir
+from coursepulse.sources.batches import latest_rows
+from coursepulse.streaming.feeds import file_feed, reduce_stream
 
-# Engagement per day -----------------------------------------------------------
 
-ENGAGEMENT_ROWS = _schema(("date_engaged", _DATE), ("engagement_rows", _LONG))
-ENGAGEMENT_STUDENTS = _schema(("date_engaged", _DATE), ("engaged_students", _LONG))
+def engagement_stream_daily(feed: DataFrame, target: str) -> DataFrame:
+    """Distinct engaged students and engagement rows per day."""
 
+    def per_student(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("date_engaged", "student_id").agg(F.count(F.lit(1)).alias("n"))
 
-def start_engagement_stream_daily(
-    spark: SparkSession, feed: DataFrame, target: str, checkpoint: str, **opts
-) -> list[StreamingQuery]:
-    """Rows per day (a running count) and distinct students per day (a
-    deduplicated (day, student) state feeding a running count)."""
-    rows = feed.groupBy("date_engaged").agg(F.count(F.lit(1)).alias("engagement_rows"))
-    students = (
-        feed.where(F.col("student_id").isNotNull())
-        .dropDuplicates(["date_engaged", "student_id"])
-        .groupBy("date_engaged")
-        .agg(F.count(F.lit(1)).alias("engaged_students"))
-    )
-    return [
-        upsert_stream(rows, VersionedTable(spark, f"{target}/rows", ENGAGEMENT_ROWS),
-                      ["date_engaged"], f"{checkpoint}/rows", **opts),
-        upsert_stream(students, VersionedTable(spark, f"{target}/students", ENGAGEMENT_STUDENTS),
-                      ["date_engaged"], f"{checkpoint}/students", **opts),
-    ]
-
-
-def read_engagement_stream_daily(spark: SparkSession, target: str) -> DataFrame:
-    rows = VersionedTable(spark, f"{target}/rows", ENGAGEMENT_ROWS).read()
-    students = VersionedTable(spark, f"{target}/students", ENGAGEMENT_STUDENTS).read()
-    return rows.join(students, "date_engaged", "left").select(
-        "date_engaged",
-        F.coalesce("engaged_students", F.lit(0)).cast("bigint").alias("engaged_students"),
-        "engagement_rows",
+    students = reduce_stream(feed, per_student, target).groupBy("date_engaged", "student_id").agg(F.sum("n").alias("n"))
+    return students.groupBy("date_engaged").agg(
+        F.count("student_id").alias("engaged_students"), F.sum("n").alias("engagement_rows")
     )
 
 
-# Daily watch time with paid status -------------------------------------------------
-
-DAILY_PAID = _schema(
-    ("student_id", _LONG), ("date_watched", _DATE), ("minutes_watched", _MINUTES), ("paid", _INT)
-)
-
-
-def start_learning_stream_daily_paid(
-    spark: SparkSession, feed: DataFrame, purchases: DataFrame, target: str, checkpoint: str, **opts
-) -> list[StreamingQuery]:
-    """Running minutes per student-day in the state store; each changed
-    student-day is flagged against the current purchases and upserted."""
-    days = feed.groupBy("student_id", "date_watched").agg(
-        F.sum("minutes_watched").alias("minutes_watched")
+def learning_stream_daily_paid(feed: DataFrame, purchases: DataFrame, target: str) -> DataFrame:
+    """Minutes per student-day with the day's paid status, as of the last batch that touched the day."""
+    periods = subscription_periods(purchases)
+    days = reduce_stream(feed, lambda rows: daily_watch_time(rows, periods), target)
+    return days.groupBy("student_id", "date_watched").agg(
+        F.sum("minutes_watched").cast(MINUTES_TOTAL).alias("minutes_watched"), F.max_by("paid", "batch").alias("paid")
     )
 
-    def flag(batch: DataFrame) -> DataFrame:
-        return flag_in_period(batch, subscription_periods(purchases), "student_id", "date_watched")
-
-    table = VersionedTable(spark, target, DAILY_PAID, ["student_id", "date_watched"], KEYED_TABLE_BUCKETS)
-    return [upsert_stream(days, table, ["student_id", "date_watched"], checkpoint,
-                          transform=flag, **opts)]
-
-
-def read_learning_stream_daily_paid(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedTable(spark, target, DAILY_PAID).read()
-
-
-# Subscription periods -----------------------------------------------------------------
-
-PERIODS = _schema(
-    ("purchase_id", _LONG), ("student_id", _LONG), ("purchase_type", _INT),
-    ("date_start", _DATE), ("date_end", _DATE),
-)
-
 
-def start_purchases_stream_periods(
-    spark: SparkSession, feed: DataFrame, target: str, checkpoint: str, **opts
-) -> list[StreamingQuery]:
-    """Stateless: each batch's purchases become periods merged by purchase_id
-    (a later row of a purchase, e.g. with its refund, replaces the earlier)."""
-    table = VersionedTable(spark, target, PERIODS, ["purchase_id"], KEYED_TABLE_BUCKETS)
-    return [upsert_stream(feed, table, ["purchase_id"], checkpoint, output_mode="append",
-                          transform=subscription_periods, **opts)]
+def purchases_stream_periods(feed: DataFrame, target: str) -> DataFrame:
+    """Subscription periods; a later row of a purchase, with its refund, replaces the earlier."""
+    return latest_rows(reduce_stream(feed, subscription_periods, target), ["purchase_id"])
 
 
-def read_purchases_stream_periods(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedTable(spark, target, PERIODS).read().select(*PERIOD_COLUMNS)
-
-
-# Certificates with paid status ---------------------------------------------------------
-
-CERT_PAID = _schema(
-    ("certificate_id", _LONG), ("student_id", _LONG), ("certificate_type", _INT),
-    ("date_issued", _DATE), ("paid", _INT),
-)
-
-
-def start_certificates_stream_paid(
-    spark: SparkSession, feed: DataFrame, purchases: DataFrame, target: str, checkpoint: str, **opts
-) -> list[StreamingQuery]:
-    """New certificates (deduplicated by id in the state store) are flagged
-    against the current purchases and appended once each."""
-    new = feed.dropDuplicates(["certificate_id"])
-
-    def flag(batch: DataFrame) -> DataFrame:
-        return certificate_paid_status(batch, subscription_periods(purchases))
-
-    table = VersionedTable(spark, target, CERT_PAID, ["certificate_id"], KEYED_TABLE_BUCKETS)
-    return [upsert_stream(new, table, ["certificate_id"], checkpoint, output_mode="append",
-                          transform=flag, **opts)]
-
-
-def read_certificates_stream_paid(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedTable(spark, target, CERT_PAID).read()
-
+def certificates_stream_paid(feed: DataFrame, purchases: DataFrame, target: str) -> DataFrame:
+    """Each certificate once, with whether its holder was paying on the issue day."""
+    periods = subscription_periods(purchases)
+    return latest_rows(
+        reduce_stream(feed, lambda rows: certificate_paid_status(rows, periods), target), ["certificate_id"]
+    )
 
-# Per-course running totals ------------------------------------------------------------
 
-COURSE_TOTALS = _schema(("course_id", _LONG), ("minutes_watched", _MINUTES), ("records", _LONG))
-COURSE_VIEWERS = _schema(("course_id", _LONG), ("viewers", _LONG))
+def learning_stream_course_totals(feed: DataFrame, target: str) -> DataFrame:
+    """Minutes, records and distinct viewers per course."""
 
+    def per_student(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("course_id", "student_id").agg(F.sum("minutes_watched").alias("m"), F.count(F.lit(1)).alias("n"))
 
-def start_learning_stream_course_totals(
-    spark: SparkSession, feed: DataFrame, target: str, checkpoint: str, **opts
-) -> list[StreamingQuery]:
-    """Minutes and records per course as running aggregates; exact viewers
-    from a deduplicated (course, student) state."""
-    totals = feed.groupBy("course_id").agg(
-        F.sum("minutes_watched").alias("minutes_watched"),
-        F.count(F.lit(1)).alias("records"),
-    )
-    viewers = (
-        feed.where(F.col("student_id").isNotNull())
-        .dropDuplicates(["course_id", "student_id"])
-        .groupBy("course_id")
-        .agg(F.count(F.lit(1)).alias("viewers"))
+    viewers = reduce_stream(feed, per_student, target).groupBy("course_id", "student_id").agg(
+        F.sum("m").alias("m"), F.sum("n").alias("n")
     )
-    return [
-        upsert_stream(totals, VersionedTable(spark, f"{target}/totals", COURSE_TOTALS),
-                      ["course_id"], f"{checkpoint}/totals", **opts),
-        upsert_stream(viewers, VersionedTable(spark, f"{target}/viewers", COURSE_VIEWERS),
-                      ["course_id"], f"{checkpoint}/viewers", **opts),
-    ]
-
-
-def read_learning_stream_course_totals(spark: SparkSession, target: str) -> DataFrame:
-    totals = VersionedTable(spark, f"{target}/totals", COURSE_TOTALS).read()
-    viewers = VersionedTable(spark, f"{target}/viewers", COURSE_VIEWERS).read()
-    return totals.join(viewers, "course_id", "left").select(
-        "course_id", "minutes_watched", "records",
-        F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers"),
+    return viewers.groupBy("course_id").agg(
+        F.sum("m").cast(MINUTES_TOTAL).alias("minutes_watched"), F.sum("n").alias("records"),
+        F.count("student_id").alias("viewers"),
     )
 
 
-# Onboarding flags ----------------------------------------------------------------------
-
-
-def start_onboarding_stream_flags(
-    spark: SparkSession, feed: DataFrame, students: DataFrame, target: str, checkpoint: str, **opts
-) -> list[StreamingQuery]:
-    """Every registered student starts at 0; each newly seen engaged student
-    (deduplicated in the state store) is upserted with flag 1.  A flag
-    never returns to 0 because only first sightings are emitted."""
-    people = students.distinct()
-    schema = T.StructType(people.schema.fields + [T.StructField("student_onboarded", T.IntegerType())])
-    table = VersionedTable(spark, target, schema, ["student_id"], KEYED_TABLE_BUCKETS)
-    table.commit(people.withColumn("student_onboarded", F.lit(0)), "registered-students")
-    seen = feed.where(F.col("student_id").isNotNull()).select("student_id").dropDuplicates()
-
-    def flag(batch: DataFrame) -> DataFrame:
-        return people.join(batch, "student_id").withColumn("student_onboarded", F.lit(1))
-
-    return [upsert_stream(seen, table, ["student_id"], checkpoint, output_mode="append",
-                          transform=flag, **opts)]
-
-
-def read_onboarding_stream_flags(spark: SparkSession, target: str, students: DataFrame) -> DataFrame:
-    people = students.distinct()
-    schema = T.StructType(people.schema.fields + [T.StructField("student_onboarded", T.IntegerType())])
-    return VersionedTable(spark, target, schema).read()
+def onboarding_stream_flags(feed: DataFrame, students: DataFrame, target: str) -> DataFrame:
+    """Every registered student with 1 once any engagement has arrived; a flag never returns to 0."""
+    seen = reduce_stream(feed, lambda rows: rows.select("student_id").distinct(), target)
+    return onboarding_status(students, seen)
 
 
 # Runs over a snapshot folder --------------------------------------------------------------
 
 
-def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    root = work_dir(spark, job)
-    return f"{root}/target", f"{root}/checkpoint"
-
-
 def run_engagement_stream_daily(spark: SparkSession, base: str) -> DataFrame:
-    target, ck = _dirs(spark, "engagement_stream_daily")
-    _await(start_engagement_stream_daily(spark, file_feed(spark, base, "student_engagement"), target, ck))
-    return read_engagement_stream_daily(spark, target)
+    return engagement_stream_daily(file_feed(spark, base, "student_engagement"), work_dir(spark, "engagement_stream_daily"))
 
 
 def run_learning_stream_daily_paid(spark: SparkSession, base: str) -> DataFrame:
-    target, ck = _dirs(spark, "learning_stream_daily_paid")
-    feed = file_feed(spark, base, "student_learning")
-    _await(start_learning_stream_daily_paid(spark, feed, Tables(spark, base).student_purchases, target, ck))
-    return read_learning_stream_daily_paid(spark, target)
+    feed, purchases = file_feed(spark, base, "student_learning"), Tables(spark, base).student_purchases
+    return learning_stream_daily_paid(feed, purchases, work_dir(spark, "learning_stream_daily_paid"))
 
 
 def run_purchases_stream_periods(spark: SparkSession, base: str) -> DataFrame:
-    target, ck = _dirs(spark, "purchases_stream_periods")
-    _await(start_purchases_stream_periods(spark, file_feed(spark, base, "student_purchases"), target, ck))
-    return read_purchases_stream_periods(spark, target)
+    return purchases_stream_periods(file_feed(spark, base, "student_purchases"), work_dir(spark, "purchases_stream_periods"))
 
 
 def run_certificates_stream_paid(spark: SparkSession, base: str) -> DataFrame:
-    target, ck = _dirs(spark, "certificates_stream_paid")
-    feed = file_feed(spark, base, "student_certificates")
-    _await(start_certificates_stream_paid(spark, feed, Tables(spark, base).student_purchases, target, ck))
-    return read_certificates_stream_paid(spark, target)
+    feed, purchases = file_feed(spark, base, "student_certificates"), Tables(spark, base).student_purchases
+    return certificates_stream_paid(feed, purchases, work_dir(spark, "certificates_stream_paid"))
 
 
 def run_learning_stream_course_totals(spark: SparkSession, base: str) -> DataFrame:
-    target, ck = _dirs(spark, "learning_stream_course_totals")
-    _await(start_learning_stream_course_totals(spark, file_feed(spark, base, "student_learning"), target, ck))
-    return read_learning_stream_course_totals(spark, target)
+    return learning_stream_course_totals(file_feed(spark, base, "student_learning"), work_dir(spark, "learning_stream_course_totals"))
 
 
 def run_onboarding_stream_flags(spark: SparkSession, base: str) -> DataFrame:
-    target, ck = _dirs(spark, "onboarding_stream_flags")
-    students = Tables(spark, base).student_info
-    feed = file_feed(spark, base, "student_engagement")
-    _await(start_onboarding_stream_flags(spark, feed, students, target, ck))
-    return read_onboarding_stream_flags(spark, target, students)
+    feed, students = file_feed(spark, base, "student_engagement"), Tables(spark, base).student_info
+    return onboarding_stream_flags(feed, students, work_dir(spark, "onboarding_stream_flags"))

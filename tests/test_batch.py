@@ -1,39 +1,57 @@
-"""The end-to-end run writes every core analysis and counts what it wrote."""
+"""The end-to-end run and the typed load write each table once, and reruns replace them."""
 
 import tempfile
 
-from conftest import data_dir
-from coursepulse.catalog import CORE
+from pyspark.sql import functions as F
+
+from coursepulse.catalog import CORE, JOBS
 from coursepulse.plans.batch import ANALYSES, learner_analytics_batch
-from coursepulse.sources import Tables
-from coursepulse.sources.versioned import VersionedTable
+from coursepulse.plans.quality import clean_table, load_learning_tables, rejected_rows, typed_rows
+from coursepulse.sources import Tables, result_dir
+from coursepulse.sources.batches import published
+from snapshots import data_dir
 
 
 def test_batch_writes_each_analysis(spark):
     base = data_dir("odd")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    counts = dict(learner_analytics_batch(Tables(spark, base), out, run_label="first").collect())
+    counts = dict(learner_analytics_batch(Tables(spark, base), out).collect())
     assert list(counts) == list(ANALYSES)
     for name in ANALYSES:
         assert counts[name] == CORE[name](spark, base).count(), name
-    # A rerun commits a new version of every table; counts stay the same.
-    again = dict(learner_analytics_batch(Tables(spark, base), out, run_label="second").collect())
-    assert again == counts
-    periods = VersionedTable(spark, f"{out}/subscription_periods", CORE["subscription_periods"](spark, base).schema)
-    assert periods.labels() == {"first", "second"}
-
 
-def test_load_rerun_replaces_outputs(spark):
-    from coursepulse.plans.quality import load_learning_tables
 
+def test_reruns_replace_outputs(spark):
     base = data_dir("odd")
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    first = sorted(tuple(r) for r in load_learning_tables(Tables(spark, base), out, run_label="a").collect())
-    second = sorted(tuple(r) for r in load_learning_tables(Tables(spark, base), out, run_label="b").collect())
-    retried = sorted(tuple(r) for r in load_learning_tables(Tables(spark, base), out, run_label="b").collect())
-    assert first == second == retried
-    raw = Tables(spark, base).student_learning.count()
-    clean = VersionedTable(spark, f"{out}/clean/student_learning", Tables(spark, base).student_learning.schema)
-    quarantine_rows = dict((r[0], r[3]) for r in second)["student_learning"]
-    assert clean.read().count() + quarantine_rows == raw
-    assert clean.labels() == {"a", "b"}
+    t = Tables(spark, base)
+    for name in ("learner_analytics_batch", "load_learning_tables"):
+        assert sorted(JOBS[name](spark, base).collect()) == sorted(JOBS[name](spark, base).collect())
+    schema = CORE["subscription_periods"](spark, base).schema
+    periods = published(spark, result_dir(spark, "learner_analytics_batch", base) + "/subscription_periods", schema)
+    assert periods.count() == CORE["subscription_periods"](spark, base).count()
+    out = result_dir(spark, "load_learning_tables", base)
+    clean, rejected = clean_table(t, out, "student_learning"), rejected_rows(t, out, "student_learning")
+    assert clean.count() + rejected.count() == t.student_learning.count()
+    assert clean.columns == t.student_learning.columns
+
+
+def test_load_applies_declared_types(spark):
+    # Made-up viewing records with minutes as text, one of them no number, and a column of their own.
+    raw = spark.createDataFrame(
+        [(1, 10, "2022-01-01", "12.5", "x"), (1, 10, "2022-01-02", "a lot", "y"), (2, None, None, "1", "z")],
+        "student_id long, course_id long, date_watched string, minutes_watched string, device string",
+    )
+    rows = typed_rows(raw, "student_learning")
+    types = dict(rows.dtypes)
+    assert (types["date_watched"], types["minutes_watched"], types["device"]) == ("date", "decimal(12,2)", "string")
+    got = {r.device: (r.load_status, r.reject_reason, r.rejected_row) for r in rows.collect()}
+    assert got["x"] == ("clean", None, None)
+    assert got["y"][:2] == ("rejected", "minutes_watched is no decimal(12,2)") and "a lot" in got["y"][2]
+    assert got["z"][:2] == ("rejected", "null course_id, null date_watched")
+
+
+def test_country_codes_lose_all_white_space_around_them(spark):
+    from coursepulse.functions import clean_code
+
+    codes = spark.createDataFrame([("\tus\n",), ("  de ",), ("\r\n",), (None,), ("g b",)], "c string")
+    assert [r[0] for r in codes.select(clean_code(F.col("c"))).collect()] == ["US", "DE", None, None, "G B"]

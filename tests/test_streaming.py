@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from snapshots import data_dir
 from coursepulse.plans.activity import onboarding_status
 from coursepulse.plans.subscriptions import (
     certificate_paid_status,
@@ -66,35 +66,39 @@ def test_stream_jobs_equal_batch(spark, snapshot):
     )
 
 
-def test_restart_neither_loses_nor_repeats(spark):
-    """Two runs over one checkpoint; the second sees a new file that also
-    repeats some rows of the first as exact copies."""
-    base = data_dir("odd")
-    engagement = Tables(spark, base).student_engagement
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    feed_dir, target, ck = (os.path.join(root, p) for p in ("feed", "target", "ck"))
-    first = engagement.where(F.col("date_engaged") < F.lit("2022-06-01"))
-    second = engagement.where(F.col("date_engaged") >= F.lit("2022-06-01")).unionByName(first.limit(50))
-    first.write.parquet(os.path.join(feed_dir, "part1"))
-    schema = engagement.schema
-
-    def run_once():
-        feed = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(feed_dir)
-        jobs._await(jobs.start_engagement_stream_daily(spark, feed, target, ck))
-
-    run_once()
-    same(jobs.read_engagement_stream_daily(spark, target), engagement_daily_batch(first))
-    second.write.parquet(os.path.join(feed_dir, "part2"))
-    run_once()
-    run_once()
-    same(
-        jobs.read_engagement_stream_daily(spark, target),
-        engagement_daily_batch(first.unionByName(second)),
-    )
+def feed_of(spark, folder, name):
+    return file_feed(spark, folder, name, files_per_batch=1)
 
 
-def test_file_feed_reads_one_table(spark):
-    base = data_dir("sf0.001")
-    feed = file_feed(spark, base, "student_engagement")
-    assert feed.isStreaming
-    assert set(feed.columns) == set(Tables(spark, base).student_engagement.columns)
+def test_restart_and_part_files_neither_lose_nor_repeat(spark):
+    """Tables stored as folders, read one file at a time, with new files between
+    two runs; the second part repeats some rows of the first as exact copies."""
+    t = Tables(spark, data_dir("odd"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    purchases, students = t.student_purchases, t.student_info
+    periods = subscription_periods(purchases)
+    streams = {
+        "student_engagement": [
+            (jobs.engagement_stream_daily, (), engagement_daily_batch),
+            (jobs.onboarding_stream_flags, (students,), lambda rows: onboarding_status(students, rows)),
+        ],
+        "student_learning": [
+            (jobs.learning_stream_daily_paid, (purchases,), lambda rows: daily_watch_time(rows, periods)),
+            (jobs.learning_stream_course_totals, (), course_totals_batch),
+        ],
+        "student_purchases": [(jobs.purchases_stream_periods, (), subscription_periods)],
+        "student_certificates": [
+            (jobs.certificates_stream_paid, (purchases,), lambda rows: certificate_paid_status(rows, periods))
+        ],
+    }
+    for name, table_jobs in streams.items():
+        whole = t[name].withColumn("part", F.pmod(F.xxhash64(*t[name].columns), F.lit(2)))
+        first, second = (whole.where(F.col("part") == i).drop("part") for i in (0, 1))
+        second = second.unionByName(first.limit(20))
+        for part in (first.repartition(2), second):
+            part.write.mode("append").parquet(os.path.join(root, f"{name}.parquet"))
+            for job, static, batch in table_jobs:
+                for _ in range(2):
+                    got = job(feed_of(spark, root, name), *static, os.path.join(root, job.__name__))
+                want = batch(spark.read.parquet(os.path.join(root, f"{name}.parquet")))
+                same(got, want.select(*[F.col(c).cast(kind) for c, kind in got.dtypes]))
