@@ -28,9 +28,14 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group.
+
+    The list of kept ids grows with the corpus, so the join always shuffles and
+    moves each text once, whether or not the list would fit a broadcast.
+    """
     groups = group_near_duplicates(docs)
-    return docs.join(stored(groups.where("doc_id = component_id").select("doc_id"), "kept"), "doc_id", "left_semi")
+    kept = stored(groups.where("doc_id = component_id").select("doc_id"), "kept")
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
