@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "load_learning_tables": quality.run_load_learning_tables,
     "purchase_refund_summary": subscription_reports.run_purchase_refund_summary,
     "plan_mix_by_month": subscription_reports.run_plan_mix_by_month,
+    "churn_by_plan_month": subscription_reports.run_churn_by_plan_month,
     "daily_active_subscribers": subscription_reports.run_daily_active_subscribers,
     "subscription_coverage_spans": subscription_reports.run_subscription_coverage_spans,
     "repurchase_gaps": subscription_reports.run_repurchase_gaps,

@@ -15,6 +15,7 @@ from coursepulse.config import DEFAULT_AS_OF, DEFAULT_SPAN_START
 from coursepulse.functions import MINUTES_TOTAL, month_start, ratio
 from coursepulse.operators import flag_membership, merge_intervals
 from coursepulse.plans.subscriptions import daily_watch_time, subscription_periods
+from coursepulse.plans.models import renewal_rows
 from coursepulse.sources import Tables
 
 
@@ -220,6 +221,15 @@ def paid_share_of_watch_time(daily: DataFrame) -> DataFrame:
     )
 
 
+def churn_by_plan_month(purchases: DataFrame) -> DataFrame:
+    """Per month of the period's end and plan: periods that ended, and those the
+    student did not follow with another purchase within 30 days."""
+    ended = renewal_rows(purchases).groupBy(month_start("date_end").alias("month"), "purchase_type").agg(
+        F.count(F.lit(1)).alias("ended"), F.count_if(F.col("renewed") == 0).alias("not_renewed")
+    )
+    return ended.withColumn("churn_rate", ratio("not_renewed", "ended"))
+
+
 # Jobs -------------------------------------------------------------------------------
 
 
@@ -268,3 +278,7 @@ def run_paid_share_of_watch_time(spark: SparkSession, base: str) -> DataFrame:
     return paid_share_of_watch_time(
         daily_watch_time(t.student_learning, subscription_periods(t.student_purchases))
     )
+
+
+def run_churn_by_plan_month(spark: SparkSession, base: str) -> DataFrame:
+    return churn_by_plan_month(Tables(spark, base).student_purchases)
