@@ -14,15 +14,19 @@ from coursepulse.plans import (
     activity,
     approximate,
     batch,
+    completion,
     course_graph,
     courses,
+    exam_difficulty,
     exams,
     learning_reports,
     models,
     operator_jobs,
     quality,
+    student_records,
     subscription_reports,
     subscriptions,
+    survival,
     tracks,
     watch_buckets,
 )
@@ -109,6 +113,11 @@ JOBS: dict[str, Job] = {
     "stages_to_rows": operator_jobs.run_stages_to_rows,
     "per_member_usage": operator_jobs.run_per_member_usage,
     "milestone_flags": operator_jobs.run_milestone_flags,
+    "subscriber_survival": survival.run_subscriber_survival,
+    "track_time_to_certificate": completion.run_track_time_to_certificate,
+    "course_dropoff_points": completion.run_course_dropoff_points,
+    "exam_difficulty": exam_difficulty.run_exam_difficulty,
+    "student_timeline": student_records.run_student_timeline,
     "renewal_prediction": models.run_renewal_prediction,
     "exam_pass_prediction": models.run_exam_pass_prediction,
     "learner_segments": models.run_learner_segments,
