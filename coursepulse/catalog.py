@@ -15,6 +15,7 @@ from coursepulse.plans import (
     approximate,
     batch,
     completion,
+    conversion,
     course_graph,
     courses,
     exam_difficulty,
@@ -118,6 +119,7 @@ JOBS: dict[str, Job] = {
     "course_dropoff_points": completion.run_course_dropoff_points,
     "exam_difficulty": exam_difficulty.run_exam_difficulty,
     "student_timeline": student_records.run_student_timeline,
+    "conversion_prediction": conversion.run_conversion_prediction,
     "renewal_prediction": models.run_renewal_prediction,
     "exam_pass_prediction": models.run_exam_pass_prediction,
     "learner_segments": models.run_learner_segments,
