@@ -15,8 +15,8 @@ from coursepulse.sources.tables import read_table
 
 # Share of a host's pages beyond which a line is boilerplate.
 MAX_RATIO = 0.05
-# A line on fewer pages than this is no boilerplate, however small the host.
-MIN_PAGES = 10
+# A line on a single page is not repeated, however small the host.
+MIN_PAGES = 2
 
 
 def _lines(text: Column) -> Column:

@@ -12,6 +12,7 @@ from coursepulse.llm.decontamination import find_contamination, find_phrases
 from coursepulse.llm.exact_dedup import mark_exact_duplicates
 from coursepulse.llm.line_dedup import drop_boilerplate
 from coursepulse.llm.simhash import group_near_duplicates, near_links
+from pyspark.sql import functions as F
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -49,6 +50,13 @@ def test_boilerplate_goes_by_host(spark):
     assert drop_boilerplate(empty(spark)).count() == 0
 
 
+@pytest.mark.parametrize("n_pages, n_with", [(50, 9), (4, 4), (2, 2)])
+def test_boilerplate_goes_from_hosts_of_any_size(spark, n_pages, n_with):
+    texts = [f"text {i}\nmore {i}" + "\nAccept cookies" * (i < n_with) for i in range(n_pages)]
+    rows = by_id(drop_boilerplate(documents(spark, texts).withColumn("source", F.lit("site"))))
+    assert [rows[i].text for i in range(n_pages)] == [f"text {i}\nmore {i}" for i in range(n_pages)]
+
+
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
 
