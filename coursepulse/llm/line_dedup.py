@@ -3,6 +3,9 @@
 A line is boilerplate on a host when the pages that contain it, divided by all
 pages of the host, exceed a ratio.  The same line may be boilerplate on one
 site and text on another.
+
+Copies of an article repeat its lines too, but those are text.  Pages that share
+most of their lines and of their characters are copies and count as one page.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.llm.components import connected_components
 from coursepulse.llm.storage import stored
 from coursepulse.sources.tables import read_table
 
@@ -17,6 +21,10 @@ from coursepulse.sources.tables import read_table
 MAX_RATIO = 0.05
 # A line on a single page is not repeated, however small the host.
 MIN_PAGES = 2
+# Low bits of a line's mark, which hold its length.
+LENGTH_BITS = 20
+# Orders of pages by which lines choose the page that others are compared with.
+ORDERS = 8
 
 
 def _lines(text: Column) -> Column:
@@ -29,6 +37,47 @@ def _key(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(line, F.lit(1)).alias("b"))
 
 
+def _mark(line: Column) -> Column:
+    """64 bits that stand for a line within two pages and tell its length."""
+    longest = (1 << LENGTH_BITS) - 1
+    return F.shiftleft(F.xxhash64(line), LENGTH_BITS).bitwiseOR(F.least(F.length(line), F.lit(longest)).cast("bigint"))
+
+
+def _characters(marks: Column) -> Column:
+    longest = F.lit((1 << LENGTH_BITS) - 1).cast("bigint")
+    return F.aggregate(marks, F.lit(0).cast("bigint"), lambda total, mark: total + mark.bitwiseAND(longest))
+
+
+def _copies(sheets: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``(node, component)`` for pages that are copies of the page ``component``.
+
+    Every repeated line names one of its pages, and the line's other pages are
+    compared with that one.  So the comparisons grow with the lines and not with
+    the square of a group, and as lines choose by different orders, a page that
+    merely quotes an article does not come between its copies.
+    """
+    on_page = sheets.select("host", "page", F.size("marks").alias("n_lines"), F.explode("keys").alias("key"))
+    pairs = (
+        on_page.alias("p")
+        .join(repeated.alias("r"), F.expr("p.host <=> r.host AND p.key = r.key"))
+        .groupBy("page", "n_lines")
+        .agg(F.count(F.lit(1)).alias("n_repeated"), F.collect_set("named").alias("named"))
+        .where("2 * n_repeated > n_lines")
+        .select("page", F.explode("named").alias("named"))
+        .where("page != named")
+    )
+    pairs = stored(pairs, "page_pairs")
+    both = pairs.join(sheets.select("page", "marks"), "page").join(
+        sheets.select(F.col("page").alias("named"), F.col("marks").alias("named_marks")), "named"
+    )
+    shared = F.array_intersect("marks", "named_marks")
+
+    def most(measure) -> Column:
+        return 2 * measure(shared) > F.greatest(measure(F.col("marks")), measure(F.col("named_marks")))
+
+    return connected_components(both.where(most(F.size) & most(_characters)).select(F.col("page").alias("u"), F.col("named").alias("v")))
+
+
 def boilerplate_lines(
     pages: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
@@ -36,20 +85,42 @@ def boilerplate_lines(
 
     A host's list is bounded by its mean lines per page over ``max_ratio``.
     """
-    pages = pages.select(F.col(host).alias("host"), F.col(text).alias("text"))
-    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
-    on_pages = (
-        pages.select("host", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), F.trim))).alias("line"))
-        .where("line != ''")
-        .groupBy("host", _key(F.col("line")).alias("key"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_pages)
+    lines = F.array_remove(F.array_distinct(F.transform(_lines(F.col(text)), F.trim)), "")
+    sheets = stored(
+        pages.select(F.col(host).alias("host"), lines.alias("lines"))
+        .select("host", F.transform("lines", _key).alias("keys"), F.transform("lines", _mark).alias("marks"))
+        .groupBy("host", F.xxhash64("host", F.array_sort("marks")).alias("page"))
+        .agg(F.first("keys").alias("keys"), F.first("marks").alias("marks"), F.count(F.lit(1)).alias("n_rows")),
+        "distinct_pages",
+    )
+    order = F.xxhash64(F.pmod(F.col("key.a"), F.lit(ORDERS)))
+    repeated = stored(
+        sheets.select("host", "page", F.explode("keys").alias("key"))
+        .groupBy("host", "key")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.col("page").bitwiseXOR(order)).alias("named"))
+        .where("n > 1")
+        .select("host", "key", "n", F.col("named").bitwiseXOR(order).alias("named")),
+        "repeated_lines",
+    )
+    copies = stored(_copies(sheets, repeated).select(F.col("node").alias("page"), "component"), "copied_pages")
+    grouped = stored(sheets.join(copies, "page", "left").drop("marks"), "grouped_pages")
+    # Pages without any line are no copies of each other.
+    counted = F.when(F.size("keys") == 0, F.col("n_rows")).when(F.col("component").isNull(), 1).otherwise(0)
+    totals = stored(grouped.groupBy("host").agg(F.sum(counted).alias("n_pages")), "host_pages")
+    often = (F.col("n") >= min_pages) & (F.col("n") > max_ratio * F.col("n_pages"))
+    frequent = stored(
+        repeated.alias("r").join(totals.alias("t"), F.expr("r.host <=> t.host")).where(often).select("r.host", "key", "n_pages"),
+        "frequent_lines",
     )
     return (
-        on_pages.alias("l")
-        .join(totals.alias("t"), F.expr("l.host <=> t.host"))
-        .where(F.col("n") > max_ratio * F.col("n_pages"))
-        .groupBy("l.host")
+        grouped.select("host", F.coalesce("component", "page").alias("page"), F.explode("keys").alias("key")).alias("p")
+        .join(frequent.alias("f"), F.expr("p.host <=> f.host AND p.key = f.key"))
+        .select("p.host", "p.key", "page", "n_pages")
+        .distinct()
+        .groupBy("host", "key", "n_pages")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(often)
+        .groupBy("host")
         .agg(F.collect_list("key").alias("keys"))
     )
 

@@ -57,6 +57,17 @@ def test_boilerplate_goes_from_hosts_of_any_size(spark, n_pages, n_with):
     assert [rows[i].text for i in range(n_pages)] == [f"text {i}\nmore {i}" for i in range(n_pages)]
 
 
+@pytest.mark.parametrize("n_others", [940, 5])
+def test_lines_of_copied_articles_are_no_boilerplate(spark, n_others):
+    article = [f"Sentence {i} of an article that many pages of the site copy." for i in range(10)]
+    copies = ["\n".join([*article[: i % 10], f"Changed {i}.", *article[i % 10 + 1 :]]) for i in range(60)]
+    digest = "\n".join(article + [f"Line {i} of a page that quotes the article among much else." for i in range(30)])
+    own = copies + [digest] + [f"Page {i} has a text of its own.\nAnd a second line {i}." for i in range(n_others)]
+    texts = [f"Home\n{text}\nImprint" for text in own]
+    rows = by_id(drop_boilerplate(documents(spark, texts).withColumn("source", F.lit("site")), max_ratio=0.3))
+    assert [rows[i].text for i in range(len(own))] == own
+
+
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
 
