@@ -27,7 +27,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
-# Elements whose lines are judged together.
+# Elements whose lines are judged together; inside an article or main element none starts anew.
 REGIONS = frozenset("article aside body div main section td".split())
 # Elements that never hold main text.
 SKIPPED = frozenset(
@@ -75,12 +75,12 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
-        if tag in REGIONS:
+        inside = any(name in ("article", "main") for name, _, _ in self.open)
+        if tag in REGIONS and not inside:
             self.regions += 1
             region = self.regions
         if not skipped:
             names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-            inside = any(name in ("article", "main") for name, _, _ in self.open)
             skipped = (
                 tag in SKIPPED
                 or (tag == "header" and not inside)

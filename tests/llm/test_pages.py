@@ -29,6 +29,15 @@ def test_ratio_picks_the_region_without_semantic_tags():
     assert len(blocks) == 6 and blocks[-1] == "Short."
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_short_parts_stay_with_their_article(tag):
+    parts = [("p", "A paragraph of a long story. " * n) for n in (7, 20, 12)]
+    long = "".join(f"<{name}>{text}</{name}>" for name, text in parts)
+    short = "<section><h2>Notes</h2><p>See the annex.</p></section><div><p>Short.</p></div><table><tr><td>One</td></tr></table>"
+    blocks = main_text(f"<body><div><a>Home</a></div><{tag}><h1>Title</h1>{long}{short}</{tag}></body>").split("\n\n")
+    assert blocks == ["Title", *[text.strip() for _, text in parts], "Notes", "See the annex.", "Short.", "One"]
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<", "<!", "<![x", "<!-- open", "<p", "</p>", "<nav>only menu</nav>"])
 def test_main_text_of_odd_pages_does_not_fail(html):
     assert isinstance(main_text(html), str)
