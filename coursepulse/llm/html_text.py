@@ -13,7 +13,6 @@ out, so a short paragraph stays with its article.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,59 +33,72 @@ SKIPPED = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
     "textarea title".split()
 )
-# Words in a class, id or role that mark something other than main text.
+# Whole class names, ids and roles that mark something other than main text, unless an article is inside.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NAME = re.compile(r"[a-z]+")
 _KERNEL = [math.exp(-(i * i) / 2) for i in range(-2, 3)]
 
 
+class _Named:
+    """An element whose name marks it as something other than main text."""
+
+    has_article = False
+
+
 class _Lines(HTMLParser):
-    """Collects ``[region, text, tags]`` lines outside skipped elements."""
+    """Collects ``[region, text, tags]`` lines outside skipped elements.
+
+    Whether a named element is skipped shows only at its end, as layout wrappers
+    carry such names too: one that holds an article or main element is kept.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # name, region, whether its text is skipped
+        # Name, region, whether its text is skipped, and the innermost named element around it.
+        self.open: list[tuple[str, int, bool, _Named | None]] = []
         self.regions = 0
         self.lines: list[list] = []
-        self.text: list[str] = []
+        self.text: list[tuple[str, _Named | None]] = []
         self.tags = 0
 
     def _end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append([self.open[-1][1] if self.open else 0, text, max(1, self.tags)])
+        if self.text:
+            self.lines.append([self.open[-1][1] if self.open else 0, self.text, max(1, self.tags)])
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        _, region, skipped = self.open[-1] if self.open else ("", 0, False)
+        _, region, skipped, named = self.open[-1] if self.open else ("", 0, False, None)
         if tag in BLOCKS:
             self._end_line()
         self.tags += 1
         if tag in VOID:
             if tag == "br":
-                self.text.append(" ")
+                self.text.append((" ", None))
             return
         if tag in ("td", "th"):
-            self.text.append(" ")
+            self.text.append((" ", None))
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
-        inside = any(name in ("article", "main") for name, _, _ in self.open)
+        inside = any(entry[0] in ("article", "main") for entry in self.open)
         if tag in REGIONS and not inside:
             self.regions += 1
             region = self.regions
         if not skipped:
-            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-            skipped = (
-                tag in SKIPPED
-                or (tag == "header" and not inside)
-                or (tag not in ("html", "body") and not SKIPPED_NAMES.isdisjoint(_NAME.findall(names)))
-            )
-        self.open.append((tag, region, skipped))
+            skipped = tag in SKIPPED or (tag == "header" and not inside)
+            # An article within an article is a comment or the like, and its name counts.
+            if tag == "main" or (tag == "article" and not any(entry[0] == "article" for entry in self.open)):
+                for *_, around in self.open:
+                    if around:
+                        around.has_article = True
+            elif tag not in ("html", "body"):
+                names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+                if not SKIPPED_NAMES.isdisjoint(names.split()):
+                    named = _Named()
+        self.open.append((tag, region, skipped, named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -101,12 +113,17 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
-            self.text.append(data)
+            self.text.append((data, self.open[-1][3] if self.open else None))
 
     def finish(self) -> list[list]:
         self.close()
         self._end_line()
-        return self.lines
+        lines = []
+        for region, pieces, tags in self.lines:
+            text = " ".join("".join([piece for piece, named in pieces if named is None or named.has_article]).split())
+            if text:
+                lines.append([region, text, tags])
+        return lines
 
 
 def main_text(html: str | None, strictness: float = 1.0) -> str:

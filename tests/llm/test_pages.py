@@ -38,6 +38,18 @@ def test_short_parts_stay_with_their_article(tag):
     assert blocks == ["Title", *[text.strip() for _, text in parts], "Notes", "See the annex.", "Short.", "One"]
 
 
+@pytest.mark.parametrize("wrapper, article", [
+    ("content with-sidebar", "post category-social"), ("content sidebar", "post"), ("content", "social"), ("modal", "share"),
+])
+def test_names_never_remove_an_article(wrapper, article):
+    comments = '<div class="comments"><article class="comment"><p>A reader says a lot about this.</p></article></div>'
+    html = (
+        f'<body><div class="{wrapper}"><article class="{article}"><p>The story <span class="share">Share</span> goes on.</p>{comments}'
+        '</article></div><div class="sidebar"><p>Other stories of the day, told at some length.</p></div>'
+    )
+    assert main_text(html) == "The story goes on."
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<", "<!", "<![x", "<!-- open", "<p", "</p>", "<nav>only menu</nav>"])
 def test_main_text_of_odd_pages_does_not_fail(html):
     assert isinstance(main_text(html), str)
