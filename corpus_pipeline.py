@@ -28,14 +28,23 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
+    """One document of each near-duplicate group: the one with the smallest id.
 
-    The list of kept ids grows with the corpus, so the join always shuffles and
-    moves each text once, whether or not the list would fit a broadcast.
+    Ids may repeat or be missing, so rows are told apart by id and text together;
+    a document without an id stays only if its whole group has none.  The list of
+    kept rows grows with the corpus, so the join always shuffles and moves each
+    text once, whether or not the list would fit a broadcast.
     """
-    groups = group_near_duplicates(docs)
-    kept = stored(groups.where("doc_id = component_id").select("doc_id"), "kept")
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = group_near_duplicates(rows, key="_row").select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = (
+        groups.join(rows.select("_row", "doc_id").distinct(), "_row")
+        .groupBy("component_id")
+        .agg(smallest.alias("first"))
+        .select("first._row")
+    )
+    return rows.join(stored(kept, "kept").hint("merge"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,14 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, tmp_path):
     assert left >= set(range(2, 60)) and not left & {60, 62, 63, 64} and 0 in left
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    words = [f"w{i}" for i in range(900)]
+    docs = documents(spark, [" ".join(words[i * 90 : i * 90 + 90]) for i in range(10)])
+    other = docs.where("doc_id = 3").withColumn("text", F.lit("another text with an id that is taken"))
+    left = corpus_pipeline.drop_near_duplicates(spark, docs.unionByName(docs).unionByName(other), "")
+    assert sorted(row.doc_id for row in left.collect()) == [0, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9]
+
+
 def test_pipeline_over_a_snapshot(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     packed = corpus_pipeline.run(spark, folder)
