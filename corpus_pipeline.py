@@ -15,8 +15,15 @@ from coursepulse.sources.tables import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; null texts and texts without letters go."""
-    return docs.where(language_of(F.col("text"), train(docs))["lang_pred"] != UNDETERMINED)
+    """Documents whose language can be told; null texts and texts without letters go.
+
+    Without any labelled document there is no language to learn, and all texts
+    with letters stay.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(F.col("text"), model)["lang_pred"] != UNDETERMINED)
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

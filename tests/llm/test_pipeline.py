@@ -27,6 +27,11 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert sorted(row.doc_id for row in left.collect()) == [0, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9]
 
 
+def test_unlabelled_documents_stay_if_they_have_letters(spark):
+    docs = documents(spark, ["A text.", None, "", "12 + 3", "日本語"]).withColumn("lang", F.lit(None).cast("string"))
+    assert {row.doc_id for row in corpus_pipeline.keep_languages(spark, docs, "").collect()} == {0, 4}
+
+
 def test_pipeline_over_a_snapshot(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     packed = corpus_pipeline.run(spark, folder)
