@@ -174,13 +174,17 @@ def group_near_duplicates(
 
     Fingerprints at most ``max_bits`` apart are linked, and ``component_id`` is the
     smallest id that a chain of links reaches.  Texts without words, null among
-    them, all have fingerprint zero.
+    them, all have fingerprint zero.  Documents without an id are grouped like
+    others; a group in which none has an id has a null ``component_id``.
     """
     documents = stored(add_fingerprints(documents, key, text, shingle_words), "fingerprints")
     distinct = stored(documents.groupBy("bits").agg(F.min("doc_id").alias("id")), "distinct_fingerprints")
-    components = connected_components(near_links(distinct, max_bits, node_members))
-    labels = distinct.join(components.withColumnRenamed("node", "id"), "id", "left")
-    labels = stored(labels.select("bits", F.coalesce("component", "id").alias("component_id")), "labels")
+    links = near_links(distinct.select("bits", F.col("bits").alias("id")), max_bits, node_members)
+    components = connected_components(links).withColumnRenamed("node", "bits")
+    members = distinct.join(components, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    members = stored(members, "group_members")
+    smallest = stored(members.groupBy("component").agg(F.min("id").alias("component_id")), "smallest_ids")
+    labels = stored(members.join(smallest, "component").select("bits", "component_id"), "labels")
     return documents.join(labels, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -140,6 +140,13 @@ def test_near_duplicates_match_comparison_of_all_pairs(spark):
     assert group_near_duplicates(empty(spark)).count() == 0
 
 
+def test_near_duplicates_without_ids(spark):
+    long = " ".join(f"w{i}" for i in range(2000))
+    rows = [(None, "a text of its own"), (None, long), (7, long + " end"), (5, long), (9, "something else")]
+    found = group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((row.doc_id or 0, row.component_id or 0) for row in found) == [(0, 0), (0, 5), (5, 5), (7, 5), (9, 9)]
+
+
 @pytest.mark.parametrize("node_members", [20_000, 20])
 def test_large_nodes_divide_without_losing_links(spark, node_members):
     made = np.random.default_rng(4)

@@ -32,6 +32,12 @@ def test_unlabelled_documents_stay_if_they_have_letters(spark):
     assert {row.doc_id for row in corpus_pipeline.keep_languages(spark, docs, "").collect()} == {0, 4}
 
 
+def test_documents_without_ids_stay_unless_they_are_copies(spark):
+    docs = spark.createDataFrame([(None, "one text"), (None, "one text"), (None, "two words more"), (4, "two words more")], "doc_id bigint, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert {tuple(row) for row in left} == {(None, "one text"), (4, "two words more")} and len(left) == 2
+
+
 def test_pipeline_over_a_snapshot(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     packed = corpus_pipeline.run(spark, folder)
