@@ -66,7 +66,8 @@ def find_phrases(documents: DataFrame, phrases: DataFrame, slop: int = 0) -> Dat
     ``documents`` has ``doc_id`` and ``text``; ``phrases`` has ``phrase_id`` and
     ``phrase``, an array of words.  With ``slop`` above 0, places also count
     where every word of the phrase stands at most that many words from its place
-    relative to the phrase's rarest word.
+    relative to the phrase's rarest word.  ``start`` is counted back from that word
+    and can then lie up to ``slop`` words before the text.
     """
     texts = documents.select("doc_id", words(F.col("text")).alias("words"))
     in_phrases = phrases.select("phrase_id", "phrase", F.posexplode("phrase").alias("place", "term"))
@@ -115,18 +116,18 @@ def find_phrases(documents: DataFrame, phrases: DataFrame, slop: int = 0) -> Dat
 
     def near(place: Column) -> Column:
         low = F.greatest(F.lit(0), shift + place - slop)
-        high = F.greatest(low, shift + place + slop)
-        return F.slice("context.words", low + 1, high - low + 1)
+        return F.slice("context.words", low + 1, F.greatest(F.lit(0), shift + place + slop - low + 1))
 
     places = F.sequence(F.lit(0), F.size("phrase") - 1)
     return (
         starts("rarest")
-        .where("start >= 0")
+        .where(F.col("start") >= -slop)
         .join(others, ["doc_id", "phrase_id", "start"], "left_semi")
         .where(F.forall(places, lambda place: F.array_contains(near(place), F.get("phrase", place))))
         .select(
             "doc_id", "phrase_id", "start", F.size("phrase").alias("length"),
-            (F.slice("context.words", shift + 1, F.size("phrase")) == F.col("phrase")).alias("exact"),
+            ((F.col("start") >= 0) & (F.slice("context.words", F.greatest(F.lit(1), shift + 1), F.size("phrase")) == F.col("phrase")))
+            .alias("exact"),
         )
     )
 

@@ -111,6 +111,13 @@ def test_proximity_allows_words_a_few_places_off(spark):
     assert {row.doc_id for row in find_phrases(docs, phrases).collect()} == {0}
 
 
+def test_proximity_holds_at_the_start_of_a_text(spark):
+    docs = documents(spark, ["x rare y", "foo x rare y", "rare x y", "x y", "y x", "x y rare"])
+    phrases = spark.createDataFrame([(1, ["x", "y", "rare"])], "phrase_id bigint, phrase array<string>")
+    found = {(row.doc_id, row.exact) for row in find_phrases(docs, phrases, slop=2).collect()}
+    assert found == {(0, False), (1, False), (5, True)}  # in "rare x y", x is three places off
+
+
 def bits_of(text):
     words = re.findall("[^\x20\x09-\x0d]+", (text or "").translate(LOWER))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
