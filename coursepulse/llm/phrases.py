@@ -32,9 +32,9 @@ MAX_WORDS = 3
 MIN_COUNT = 10
 SHARDS = 2
 # Slots of the table of phrases that have reached the threshold: one byte each.
-SLOTS = 1 << 25
+SLOTS = 1 << 24
 # Characters that a task reads at a time.
-TASK_CHARACTERS = 16_000_000
+TASK_CHARACTERS = 5_000_000
 
 # A-Z in lower case; marks that part pieces become full stops, which no word contains.
 _LETTERS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"......... abcdefghijklmnopqrstuvwxyz")
@@ -127,7 +127,7 @@ def _spell(documents: DataFrame, frequent, max_words: int) -> DataFrame:
 def _slots(phrases: DataFrame, slots: int) -> np.ndarray:
     """Which slots the keys of ``phrases`` take, as flags; at most one bit per slot reaches the driver."""
     slot = F.col("key").bitwiseAND(F.lit(slots - 1))
-    bit = F.expr(f"shiftleft(1L, cast(key & 63 as int))")
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
     packed = phrases.groupBy(F.shiftright(slot, 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     words = np.zeros(max(1, slots // 64), np.int64)
     words[packed["word"].to_numpy()] = packed["bits"].to_numpy()
