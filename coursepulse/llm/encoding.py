@@ -3,24 +3,30 @@
 Both supported tokenizer layouts cut a text into words before they merge bytes,
 and a word's ids do not depend on its neighbours.  Natural text repeats its
 words, so :class:`TextEncoder` cuts the text itself, keeps the ids of the words
-it has met, and calls the tokenizer only for new ones.  Texts with characters
-outside printable Latin-1, and tokenizers of any other layout, go through the
-tokenizer whole.  Either way the ids are those of the tokenizer.
+it has met, and has only new ones merged, by the tokenizer's model alone.  Texts
+with characters outside printable Latin-1, and tokenizers of any other layout, go
+through the tokenizer whole.  Either way the ids are those of the tokenizer.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
 from collections.abc import Iterable
+from functools import cached_property
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 # How the byte-level layout cuts a text, as published with its vocabulary.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LOWER_CASE = ["NFC", "Replace", "Lowercase"]
+# The letter that stands for each byte in such vocabularies: printable bytes are their own, others follow from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_LETTERS = "".join(chr(byte if byte in _PRINTABLE else 256 + _OTHERS.index(byte)) for byte in range(256))
 
 # Beyond these characters libraries may differ on what a letter or a space is;
 # "<|" may open the name of a special token.
@@ -40,23 +46,35 @@ class TextEncoder:
     """Encodes texts with a tokenizer file; ids come as little-endian unsigned
     32-bit buffers, ready for checksums and numpy."""
 
-    def __init__(self, path: str, cached_words: int = 600_000):
+    def __init__(self, path: str, cached_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already fill the cores
-        self.tokenizer = Tokenizer.from_file(path)
+        self.path = path
         self.cached_words = cached_words
         self.cache: dict[str, bytes] = {}
         self.words = None
         self.lower = False
-        split, normalizer = (
-            json.loads(step.__getstate__()) if step else {} for step in (self.tokenizer.pre_tokenizer, self.tokenizer.normalizer)
-        )
+        with open(path, encoding="utf-8") as file:
+            layout = json.load(file)
+        split, normalizer, model = layout["pre_tokenizer"] or {}, layout["normalizer"] or {}, layout["model"]
+        if model["type"] != "BPE" or model["dropout"]:
+            return
         if split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not normalizer:
-            self.words, self.separator = _plain_pattern(BYTE_LEVEL_WORDS), "\n"
+            self.words = _plain_pattern(BYTE_LEVEL_WORDS)
         elif [n["type"] for n in normalizer.get("normalizers", [])] == LOWER_CASE:
             first = split["pretokenizers"][0]
             if first["type"] == "Split" and first["behavior"] == "Removed" and first["invert"]:
-                self.words, self.separator = _plain_pattern(first["pattern"]["Regex"]), " "
+                self.words = _plain_pattern(first["pattern"]["Regex"])
                 self.lower = True
+        # Every word is merged once, so the model needs no memory of its own.
+        merges = [tuple(merge) for merge in model["merges"]]
+        suffix = {name: model[name] for name in ("end_of_word_suffix",) if model[name]}
+        self.merger = Tokenizer(models.BPE(model["vocab"], merges, cache_capacity=0, **suffix))
+        self.merger.pre_tokenizer = pre_tokenizers.Split(BYTE_LETTERS[10], "isolated")
+        self.line_break = self.merger.encode(BYTE_LETTERS[10]).ids[0]
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         texts, out = list(texts), []
@@ -79,19 +97,16 @@ class TextEncoder:
         if len(self.cache) + len(words) > self.cached_words:
             self.cache.clear()
         new = list(words.difference(self.cache))
-        if self.separator == "\n":
-            for word in filter(str.isspace, new):
-                self.cache[word] = self._whole(word)
-            new = [word for word in new if word not in self.cache]
-        # Lists of words go through the tokenizer as one text each; it reports
-        # for every id the number of the word, or separator, it belongs to.
+        for word in filter(str.isspace, new):
+            self.cache[word] = self._whole(word)
+        new = [word for word in new if word not in self.cache]
+        # Lists of words are merged as one text each, with line breaks between the words.
         lists = [new[i : i + 1000] for i in range(0, len(new), 1000)]
-        step = 2 if self.separator == "\n" else 1
-        encoded = self.tokenizer.encode_batch([self.separator.join(x) for x in lists], add_special_tokens=False)
-        for names, encoding in zip(lists, encoded):
-            ids, owner = np.array(encoding.ids, "<u4"), np.array(encoding.word_ids)
-            wanted = np.arange(len(names)) * step
-            starts, ends = np.searchsorted(owner, wanted), np.searchsorted(owner, wanted, "right")
-            buffer = ids.tobytes()
-            for name, a, b in zip(names, (starts * 4).tolist(), (ends * 4).tolist()):
-                self.cache[name] = buffer[a:b]
+        lines = [codecs.charmap_decode("\n".join(names).encode("utf-8"), "strict", BYTE_LETTERS)[0] for names in lists]
+        for names, encoding in zip(lists, self.merger.encode_batch_fast(lines, add_special_tokens=False)):
+            ids = np.array(encoding.ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == self.line_break), len(ids)) * 4
+            buffer, start = ids.tobytes(), 0
+            for name, end in zip(names, ends.tolist()):
+                self.cache[name] = buffer[start:end]
+                start = end + 4
