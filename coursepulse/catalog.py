@@ -11,9 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.plans import (
+    active_learners,
     activity,
     approximate,
     batch,
+    before_purchase,
     completion,
     conversion,
     course_graph,
@@ -24,6 +26,7 @@ from coursepulse.plans import (
     models,
     operator_jobs,
     quality,
+    student_buckets,
     student_records,
     subscription_reports,
     subscriptions,
@@ -119,6 +122,9 @@ JOBS: dict[str, Job] = {
     "course_dropoff_points": completion.run_course_dropoff_points,
     "exam_difficulty": exam_difficulty.run_exam_difficulty,
     "student_timeline": student_records.run_student_timeline,
+    "last_course_before_purchase": before_purchase.run_last_course_before_purchase,
+    "rolling_active_learners": active_learners.run_rolling_active_learners,
+    "daily_watch_time_from_buckets": student_buckets.run_daily_watch_time_from_buckets,
     "conversion_prediction": conversion.run_conversion_prediction,
     "renewal_prediction": models.run_renewal_prediction,
     "exam_pass_prediction": models.run_exam_pass_prediction,

@@ -1,5 +1,6 @@
 """Reusable DataFrame transforms.  They take column names, not domain tables."""
 
+from coursepulse.operators.asof import add_last_event
 from coursepulse.operators.buckets import bucket_expr, bucket_labels, bucketize
 from coursepulse.operators.funnel import funnel_counts, milestone_flags, stages_to_rows
 from coursepulse.operators.intervals import (
@@ -15,6 +16,7 @@ from coursepulse.operators.usage import per_member_usage
 from coursepulse.operators.windows import sum_in_window
 
 __all__ = [
+    "add_last_event",
     "bucket_expr",
     "bucket_labels",
     "bucketize",
