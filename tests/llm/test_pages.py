@@ -1,7 +1,10 @@
 import base64
 import hashlib
 import io
+import random
+import time
 import zipfile
+from html import escape
 
 import pytest
 from coursepulse.llm.html_text import extract_main_text, main_text
@@ -50,6 +53,61 @@ def test_names_never_remove_an_article(wrapper, article):
     assert main_text(html) == "The story goes on."
 
 
+STORY = "A sentence of the story that goes on for quite some words without any link. " * 4
+CLUTTER = [
+    '<div class="comment-list"><p>A reader says a lot about this.</p></div>', '<div class="ad-slot">Buy this now!</div>',
+    '<div id="cookieBanner">We value your privacy.</div>', '<ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul>',
+    '<section class="related_posts"><a href="/c">Another story</a></section>', "<form><label>Your comment</label></form>",
+]
+
+
+@pytest.mark.parametrize("clutter", CLUTTER)
+@pytest.mark.parametrize("page", ["<article>{}</article>", "<div><div>{}</div></div>"])
+def test_marked_parts_go_from_articles_and_from_plain_pages(page, clutter):
+    if "<ul>" in clutter and "article" in page:
+        pytest.skip("a list in an article is text")
+    assert main_text(f"<body>{page.format(f'<p>{STORY}</p>')}{clutter}</body>") == STORY.strip()
+    if "<ul>" not in clutter:
+        assert main_text(f"<body>{page.format(f'<p>{STORY}</p>{clutter}')}</body>") == STORY.strip()
+
+
+@pytest.mark.parametrize("html", [
+    "<html><head><title>T</title><body><p>{}</p>", "<head><title>T</title><div>{}</div>",
+    '<body><form id="page"><div>{}</div><input></form>', '<div class="no-comments">{}</div>', '<div class="modal">{}</div>',
+    "<div><p><i>{}</p></i></div>",
+])
+def test_pages_never_lose_their_only_text(html):
+    assert main_text(html.format(STORY)) == STORY.strip()
+
+
+def test_short_blocks_beside_the_story_stay():
+    html = f'<body><div><a href="/">Home</a></div><div><div>{STORY}</div><div>Short.</div></div><div>Last.</div><div>© us</div></body>'
+    assert main_text(html).split("\n\n") == [STORY.strip(), "Short.", "Last."]
+
+
+@pytest.mark.parametrize("html", ["<div>", "<i>", "<div class=ad>", "<b><div><i>"])
+def test_time_grows_in_proportion_to_depth(html):
+    start = time.process_time()
+    main_text(html * 50_000 + "</b>" * 50_000 + "</section>" * 50_000 + "text")
+    assert time.process_time() - start < 15
+
+
+def test_generated_pages_give_back_their_article():
+    made = random.Random(8)
+    for _ in range(300):
+        blocks = [" ".join(made.choices(["word", "Größe", "a<b", "R&D", "x"], k=made.choice([1, 3, 30, 80]))) for _ in range(made.randrange(2, 9))]
+        blocks.append(STORY.strip())
+        inside = "".join(
+            made.choice(["<p>{}</p>", "<div><p>{}</p></div>", "<h2>{}</h2>", "<section>{}</section>", "<blockquote>{}</blockquote>"]).format(
+                escape(block).replace(" ", made.choice([" ", "\n ", " <b></b>"]))
+            )
+            + made.choice(["", "", *[part for part in CLUTTER if "<ul>" not in part]])
+            for block in blocks
+        )
+        around = [made.choice(CLUTTER) for _ in range(4)]
+        assert main_text(f"<body>{''.join(around[:2])}<article>{inside}</article>{''.join(around[2:])}</body>").split("\n\n") == blocks
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<", "<!", "<![x", "<!-- open", "<p", "</p>", "<nav>only menu</nav>"])
 def test_main_text_of_odd_pages_does_not_fail(html):
     assert isinstance(main_text(html), str)
