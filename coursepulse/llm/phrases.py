@@ -7,8 +7,8 @@ threshold, and is counted until it has seen every shard once.  So lengths
 overlap within one cycle instead of taking a cycle each.
 
 Counters are kept under 64-bit hashes.  Which phrases have reached the threshold is told by
-a table of fixed size, where two phrases may share a slot.  A false hit there only costs
-an idle counter: one last scan spells out what is left and counts it exactly.
+a table of fixed size, where every phrase takes two slots and may share them.  A false hit
+there only costs an idle counter: one last scan spells out what is left and counts it exactly.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ MAX_WORDS = 3
 MIN_COUNT = 10
 SHARDS = 2
 # Slots of the table of phrases that have reached the threshold: one byte each.
-SLOTS = 1 << 24
+SLOTS = 1 << 25
 # Characters that a task reads at a time.
 TASK_CHARACTERS = 5_000_000
 
@@ -60,6 +60,12 @@ def _longer(keys: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
     return keys[:-1] * _ODD + hashes[size:]
 
 
+def _look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What stands in the two slots of each key."""
+    last = np.uint64(len(table) - 1)
+    return table[keys & last], table[keys >> np.uint64(32) & last]
+
+
 def _by_language(batches: Iterator[pa.RecordBatch], use: Callable[[str, list[str]], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
     """What ``use`` makes of the texts of one language, read in portions of bounded length."""
     held: dict[str, list[str]] = {}
@@ -92,7 +98,7 @@ def _scan(shard: DataFrame, known, step: int, shards: int, max_words: int) -> Da
             found, first, n = np.unique(keys[taking_part], return_index=True, return_counts=True)
             columns = [np.full(len(found), size, np.int32), found.view(np.int64), start[taking_part][first].astype(np.int32), n]
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["size", "key", "start", "n"])
-            reached = np.maximum(start, known.value[keys & np.uint64(len(known.value) - 1)])
+            reached = np.maximum(start, np.maximum(*_look_up(known.value, keys)))
             start, keys = np.maximum(reached[:-1], reached[1:]), _longer(keys, hashes, size)
 
     return shard.mapInArrow(lambda batches: _by_language(batches, count), "size int, key bigint, start int, n bigint")
@@ -111,7 +117,7 @@ def _spell(documents: DataFrame, frequent, max_words: int) -> DataFrame:
         keys = hashes = _hashes(lang, names)[ids]
         yield rows(0, pa.array([""]), np.array([is_word.sum()]))
         for size in range(1, max_words + 1):
-            is_word = is_word & frequent.value[keys & np.uint64(len(frequent.value) - 1)]
+            is_word = is_word & np.logical_and(*_look_up(frequent.value, keys))
             at = np.flatnonzero(is_word)
             code = ids[at]
             for i in range(1, size):
@@ -126,9 +132,14 @@ def _spell(documents: DataFrame, frequent, max_words: int) -> DataFrame:
 
 def _slots(phrases: DataFrame, slots: int) -> np.ndarray:
     """Which slots the keys of ``phrases`` take, as flags; at most one bit per slot reaches the driver."""
-    slot = F.col("key").bitwiseAND(F.lit(slots - 1))
-    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
-    packed = phrases.groupBy(F.shiftright(slot, 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    key = F.col("key")
+    both = F.explode(F.array(*[half.bitwiseAND(F.lit(slots - 1)) for half in (key, F.shiftrightunsigned(key, 32))]))
+    packed = (
+        phrases.select(both.alias("slot"))
+        .groupBy(F.shiftright("slot", 6).cast("int").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
+        .toArrow()
+    )
     words = np.zeros(max(1, slots // 64), np.int64)
     words[packed["word"].to_numpy()] = packed["bits"].to_numpy()
     return np.unpackbits(words.view(np.uint8), bitorder="little")[:slots].astype(bool)
