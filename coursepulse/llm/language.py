@@ -1,6 +1,6 @@
 """Language identification by known words, backing off to character n-grams.
 
-The model holds how often each language uses its frequent words.  A text's
+The model holds how often each language uses its words.  A text's
 score for a language is the sum of its words' log frequencies.  A word the
 model doesn't know is scored by its longest character n-grams that it does
 know, from four characters down to one.
@@ -8,13 +8,13 @@ know, from four characters down to one.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +22,12 @@ from coursepulse.sources.tables import read_table
 
 UNDETERMINED = "und"
 MAX_GRAM = 4
-# Bound of the sample the model is fitted on, and of the words it keeps.
-MAX_DOCUMENTS = 20_000
-MAX_WORDS = 100_000
+# Bound of the sample the model is fitted on, in equal shares for all languages.
+MAX_DOCUMENTS = 5_000
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Letters and their accents; digits and signs are no part of a word.
+WORD = r"\p{L}[\p{L}\p{M}]*"
+_WORD = regex.compile(WORD)
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -75,23 +76,26 @@ def _log_frequency(counts: dict[str, Counter], languages: list[str]) -> tuple[li
     return list(counts), np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
 
 
-def train(
-    documents: DataFrame, text: str = "text", lang: str = "lang",
-    max_documents: int = MAX_DOCUMENTS, max_words: int = MAX_WORDS,
-) -> LanguageModel:
-    """Fit on labelled rows: at most about ``max_documents`` of them, chosen by a
-    hash of their text, and their ``max_words`` most frequent words.  Rows
-    without text or language are left out."""
-    rows = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    share = min(1.0, max_documents / max(1, rows.count()))
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    words = rows.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
-    frequent = words.groupBy("lang", "word").count().orderBy(F.desc("count"), "word", "lang").limit(max_words).collect()
-    languages = sorted({row["lang"] for row in frequent})
+def train(documents: DataFrame, text: str = "text", lang: str = "lang", max_documents: int = MAX_DOCUMENTS) -> LanguageModel:
+    """Fit on labelled rows, about ``max_documents`` of them at most.
+
+    Every language has an equal share of the sample, and one with fewer texts
+    than that gives all of them, so rare languages are learnt as well.  Texts are
+    chosen by their hash; copies of a text count once.  Rows without text or language are left out.
+    """
+    rows = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna().withColumn("key", F.xxhash64("text"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()
+    if not sizes:
+        return LanguageModel([], {}, np.zeros((0, 0)), [])
+    share, parts = max(1, max_documents // len(sizes)), 1_000_000
+    chosen = F.create_map(*[F.lit(x) for name, n in sizes for x in (name, parts * min(1.0, share / max(1, n)))])
+    sample = rows.where(F.pmod("key", F.lit(parts)) < F.element_at(chosen, F.col("lang"))).dropDuplicates(["lang", "key"])
+    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("word"))
+    counts = words.groupBy("lang", "word").count().orderBy("word", "lang").collect()
+    languages = sorted(name for name, _ in sizes)
     by_word: dict[str, Counter] = defaultdict(Counter)
     by_gram: list[dict[str, Counter]] = [defaultdict(Counter) for _ in range(MAX_GRAM)]
-    for name, word, count in frequent:
+    for name, word, count in counts:
         by_word[word][name] += count
         for n, table in zip(range(MAX_GRAM, 0, -1), by_gram):
             for gram in _grams(word, n):
