@@ -4,8 +4,12 @@ A line is boilerplate on a host when the pages that contain it, divided by all
 pages of the host, exceed a ratio.  The same line may be boilerplate on one
 site and text on another.
 
-Copies of an article repeat its lines too, but those are text.  Pages that share
-most of their lines and of their characters are copies and count as one page.
+Copies of an article repeat its lines too, but those are text.  What tells them from a
+template is how widely a line spreads: a template's lines stand on pages that
+differ, an article's on pages that are much alike.  So a line that is not on
+nearly every page must exceed the ratio on pages that aren't copies of each other.
+Pages are copies if they share most of their lines and characters, apart from the
+lines that are on nearly every page.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from coursepulse.sources.tables import read_table
 
 # Share of a host's pages beyond which a line is boilerplate.
 MAX_RATIO = 0.05
+# Share of a host's pages beyond which a line is boilerplate whatever the pages are.
+EVERYWHERE = 0.95
 # A line on a single page is not repeated, however small the host.
 MIN_PAGES = 2
 # Low bits of a line's mark, which hold its length.
@@ -85,7 +91,7 @@ def boilerplate_lines(
 
     A host's list is bounded by its mean lines per page over ``max_ratio``.
     """
-    lines = F.array_remove(F.array_distinct(F.transform(_lines(F.col(text)), F.trim)), "")
+    lines = F.array_remove(F.array_distinct(F.transform(_lines(F.col(text)), lambda line: F.trim(line))), "")
     sheets = stored(
         pages.select(F.col(host).alias("host"), lines.alias("lines"))
         .select("host", F.transform("lines", _key).alias("keys"), F.transform("lines", _mark).alias("marks"))
@@ -93,36 +99,47 @@ def boilerplate_lines(
         .agg(F.first("keys").alias("keys"), F.first("marks").alias("marks"), F.count(F.lit(1)).alias("n_rows")),
         "distinct_pages",
     )
+    totals = stored(sheets.groupBy("host").agg(F.sum("n_rows").alias("n_pages")), "host_pages")
     order = F.xxhash64(F.pmod(F.col("key.a"), F.lit(ORDERS)))
-    repeated = stored(
-        sheets.select("host", "page", F.explode("keys").alias("key"))
+    counted = (
+        sheets.select("host", "page", "n_rows", F.explode("keys").alias("key"))
         .groupBy("host", "key")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.col("page").bitwiseXOR(order)).alias("named"))
-        .where("n > 1")
-        .select("host", "key", "n", F.col("named").bitwiseXOR(order).alias("named")),
+        .agg(F.sum("n_rows").alias("n"), F.count(F.lit(1)).alias("n_sheets"), F.min(F.col("page").bitwiseXOR(order)).alias("named"))
+        .where(F.col("n") >= min_pages)
+    )
+    repeated = stored(
+        counted.alias("r").join(totals.alias("t"), F.expr("r.host <=> t.host"))
+        .select(
+            "r.host", "key", "n", "n_sheets", "n_pages", F.col("named").bitwiseXOR(order).alias("named"),
+            (F.col("n") >= EVERYWHERE * F.col("n_pages")).alias("everywhere"),
+        ),
         "repeated_lines",
     )
-    copies = stored(_copies(sheets, repeated).select(F.col("node").alias("page"), "component"), "copied_pages")
-    grouped = stored(sheets.join(copies, "page", "left").drop("marks"), "grouped_pages")
-    # Pages without any line are no copies of each other.
-    counted = F.when(F.size("keys") == 0, F.col("n_rows")).when(F.col("component").isNull(), 1).otherwise(0)
-    totals = stored(grouped.groupBy("host").agg(F.sum(counted).alias("n_pages")), "host_pages")
-    often = (F.col("n") >= min_pages) & (F.col("n") > max_ratio * F.col("n_pages"))
-    frequent = stored(
-        repeated.alias("r").join(totals.alias("t"), F.expr("r.host <=> t.host")).where(often).select("r.host", "key", "n_pages"),
-        "frequent_lines",
+    common = stored(repeated.where("everywhere").groupBy("host").agg(F.collect_list("key").alias("common")), "lines_everywhere")
+    own = F.filter(
+        F.arrays_zip("keys", "marks"), lambda line: F.col("common").isNull() | ~F.array_contains("common", line["keys"])
     )
-    return (
-        grouped.select("host", F.coalesce("component", "page").alias("page"), F.explode("keys").alias("key")).alias("p")
+    rest = stored(
+        sheets.alias("s").join(common.alias("c"), F.expr("s.host <=> c.host"), "left")
+        .select("s.host", "page", own.alias("own"))
+        .select("host", "page", F.col("own.keys").alias("keys"), F.col("own.marks").alias("marks")),
+        "pages_without_common_lines",
+    )
+    copies = _copies(rest, repeated.where("n_sheets > 1 AND NOT everywhere"))
+    copies = stored(copies.select(F.col("node").alias("page"), "component"), "copied_pages")
+    frequent = stored(repeated.where(~F.col("everywhere") & (F.col("n_sheets") > max_ratio * F.col("n_pages"))), "frequent_lines")
+    spread = (
+        rest.join(copies, "page", "left")
+        .select("host", F.coalesce("component", "page").alias("page"), F.explode("keys").alias("key")).alias("p")
         .join(frequent.alias("f"), F.expr("p.host <=> f.host AND p.key = f.key"))
-        .select("p.host", "p.key", "page", "n_pages")
+        .select("p.host", "p.key", "p.page", "n_pages")
         .distinct()
         .groupBy("host", "key", "n_pages")
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(often)
-        .groupBy("host")
-        .agg(F.collect_list("key").alias("keys"))
+        .where((F.col("n") >= min_pages) & (F.col("n") > max_ratio * F.col("n_pages")))
     )
+    found = spread.select("host", "key").unionByName(repeated.where("everywhere").select("host", "key"))
+    return found.groupBy("host").agg(F.collect_list("key").alias("keys"))
 
 
 def drop_boilerplate(

@@ -68,6 +68,29 @@ def test_lines_of_copied_articles_are_no_boilerplate(spark, n_others):
     assert [rows[i].text for i in range(len(own))] == own
 
 
+@pytest.mark.parametrize("n_template, n_own", [(10, 1), (5, 5), (3, 2)])
+def test_templates_go_even_where_they_are_most_of_a_page(spark, n_template, n_own):
+    template = [f"Entry {i} of a menu that is on every page" for i in range(n_template)]
+    own = ["\n".join(f"Page {i} says {n}." for n in range(n_own)) for i in range(200)]
+    texts = ["\n".join([*template[:2], text, *template[2:]]) for text in own]
+    rows = by_id(drop_boilerplate(documents(spark, texts).withColumn("source", F.lit("site"))))
+    assert [rows[i].text for i in range(len(own))] == own
+
+
+def test_boilerplate_matches_plain_counting(spark):
+    made = random.Random(6)
+    pages = []
+    for i in range(400):
+        host = made.choice(["a", "b", None])
+        shared = [f"{host} shares {n}" for n in range(12) if made.random() < n / 60]
+        pages.append((i, host, [f"{i} says {n}" for n in range(14)] + shared))
+    table = spark.createDataFrame([(i, host, "\n".join(lines)) for i, host, lines in pages], "doc_id int, source string, text string")
+    rows = by_id(drop_boilerplate(table, max_ratio=0.1))
+    for i, host, lines in pages:
+        same = [other for _, name, other in pages if name == host]
+        assert rows[i].text == "\n".join(line for line in lines if sum(line in other for other in same) <= 0.1 * len(same))
+
+
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
 
