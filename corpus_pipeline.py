@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm.decontamination import find_contamination
+from coursepulse.llm.decontamination import drop_contamination
 from coursepulse.llm.language import UNDETERMINED, language_of, train
 from coursepulse.llm.line_dedup import drop_boilerplate
 from coursepulse.llm.packing import pack_documents
@@ -56,8 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(stored(found.where("contaminated").select("doc_id"), "dropped"), "doc_id", "left_anti")
+    return drop_contamination(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -132,37 +132,49 @@ def find_phrases(documents: DataFrame, phrases: DataFrame, slop: int = 0) -> Dat
     )
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, n: int = PHRASE_WORDS) -> DataFrame:
-    """How much of every document stands in benchmark items, ``n`` words at a time.
+def _row(documents: DataFrame) -> Column:
+    """What a row is matched by: its id and text, as ids may be missing or repeated."""
+    return F.struct(F.coalesce(documents["doc_id"].cast("bigint"), F.lit(0)).alias("id"), F.xxhash64("doc_id", "text").alias("text"))
 
-    Returns ``(doc_id, n_words, n_hit, n_items, items_sha256, contaminated)``:
-    the document's words, those inside any occurrence of an item's phrase, the
-    items with phrases in it, and the checksum of their sorted ids.  Null texts
-    have no words.  Repeated rows give repeated results.
-    """
-    documents = documents.select("doc_id", "text")
+
+def _matched_rows(documents: DataFrame, benchmark: DataFrame, n: int) -> DataFrame:
+    """``(row, n_hit, items)`` for the rows of ``documents (row, text)`` with a benchmark passage."""
     phrases = stored(phrases_of(benchmark.select("item_id", "text"), n), "phrases")
     phrases = stored(phrases.withColumn("phrase_id", F.monotonically_increasing_id()), "numbered_phrases")
-    matches = stored(find_phrases(documents, phrases).select("doc_id", "phrase_id", "start", "length").distinct(), "matches")
+    places = find_phrases(documents.select(F.col("row").alias("doc_id"), "text"), phrases)
+    matches = stored(places.select(F.col("doc_id").alias("row"), "phrase_id", "start", "length").distinct(), "matches")
 
     end = F.col("start") + F.col("length")
-    earlier = Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("row").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest("start", F.coalesce(F.max(end).over(earlier), F.lit(0)))
     hits = (
-        matches.select("doc_id", "start", "length").distinct()
-        .select("doc_id", F.greatest(F.lit(0), end - covered).alias("n"))
-        .groupBy("doc_id").agg(F.sum("n").alias("n_hit"))
+        matches.select("row", "start", "length").distinct()
+        .select("row", F.greatest(F.lit(0), end - covered).alias("n"))
+        .groupBy("row").agg(F.sum("n").alias("n_hit"))
     )
     items = (
-        matches.select("doc_id", "phrase_id").distinct()
+        matches.select("row", "phrase_id").distinct()
         .join(phrases.select("phrase_id", F.explode("items").alias("item")), "phrase_id")
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .groupBy("row").agg(F.sort_array(F.collect_set("item")).alias("items"))
     )
-    found = stored(hits.join(items, "doc_id"), "contaminated")
+    return stored(hits.join(items, "row"), "contaminated")
+
+
+def find_contamination(documents: DataFrame, benchmark: DataFrame, n: int = PHRASE_WORDS) -> DataFrame:
+    """How much of every document stands in benchmark items, ``n`` words at a time.
+
+    Returns ``(doc_id, n_words, n_hit, n_items, items_sha256, contaminated)``:
+    the document's words, those inside any occurrence of an item's phrase, the
+    items with phrases in it, and the checksum of their sorted ids.  Null texts
+    have no words.  Repeated rows give repeated results, and rows are told apart by
+    id and text, so missing and repeated ids do no harm.
+    """
+    documents = documents.select("doc_id", "text", _row(documents).alias("row"))
+    found = _matched_rows(documents, benchmark, n)
     names = F.coalesce("items", F.array().cast("array<string>"))
     return (
-        documents.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
-        .join(found, "doc_id", "left")
+        documents.select("row", "doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+        .join(found, "row", "left")
         .select(
             "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(names).cast("long").alias("n_items"),
             F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"),
@@ -170,6 +182,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, n: int = PHRA
     )
 
 
+def drop_contamination(documents: DataFrame, benchmark: DataFrame, n: int = PHRASE_WORDS) -> DataFrame:
+    """``documents`` without the rows in which any benchmark passage stands; all columns stay."""
+    keyed = documents.withColumn("_row", _row(documents))
+    found = _matched_rows(keyed.select(F.col("_row").alias("row"), "text"), benchmark, n)
+    return keyed.join(found.select(F.col("row").alias("_row")), "_row", "left_anti").select(documents.columns)
+
+
 def run_find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every document of the snapshot."""
     return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

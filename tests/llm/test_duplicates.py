@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from corpus import ODD_TEXTS, by_id, documents, empty
 from coursepulse.llm.components import connected_components
-from coursepulse.llm.decontamination import find_contamination, find_phrases
+from coursepulse.llm.decontamination import drop_contamination, find_contamination, find_phrases
 from coursepulse.llm.exact_dedup import mark_exact_duplicates
 from coursepulse.llm.line_dedup import drop_boilerplate
 from coursepulse.llm.simhash import group_near_duplicates, near_links
@@ -126,6 +126,18 @@ def test_contamination_with_empty_tables(spark):
     assert not find_contamination(documents(spark), benchmark.where("false")).where("contaminated").count()
 
 
+def test_contamination_of_rows_without_an_id_or_with_a_taken_one(spark):
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(None, f"x {passage} y"), (None, "clean"), (3, passage), (3, "clean too"), (0, "clean"), (None, passage), (3, passage)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id bigint, text string, row string")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    found = sorted((str(row.doc_id), row.n_words, row.n_hit) for row in find_contamination(docs, benchmark).collect())
+    assert found == [("0", 1, 0), ("3", 2, 0), ("3", 10, 10), ("3", 10, 10), ("None", 1, 0), ("None", 10, 10), ("None", 12, 10)]
+    left = drop_contamination(docs, benchmark)
+    assert left.columns == docs.columns
+    assert sorted(str(row.doc_id) + row.text for row in left.collect()) == ["0clean", "3clean too", "Noneclean"]
+
+
 def test_proximity_allows_words_a_few_places_off(spark):
     docs = documents(spark, ["a rare fox ran far", "a rare red fox ran far", "a rare very very red fox ran", "fox only"])
     phrases = spark.createDataFrame([(1, ["rare", "fox", "ran"])], "phrase_id bigint, phrase array<string>")
