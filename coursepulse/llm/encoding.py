@@ -46,7 +46,7 @@ class TextEncoder:
     """Encodes texts with a tokenizer file; ids come as little-endian unsigned
     32-bit buffers, ready for checksums and numpy."""
 
-    def __init__(self, path: str, cached_words: int = 300_000):
+    def __init__(self, path: str, cached_words: int = 450_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already fill the cores
         self.path = path
         self.cached_words = cached_words
@@ -69,8 +69,8 @@ class TextEncoder:
         merges = [tuple(merge) for merge in model["merges"]]
         suffix = {name: model[name] for name in ("end_of_word_suffix",) if model[name]}
         self.merger = Tokenizer(models.BPE(model["vocab"], merges, cache_capacity=0, **suffix))
-        self.merger.pre_tokenizer = pre_tokenizers.Split(BYTE_LETTERS[10], "isolated")
-        self.line_break = self.merger.encode(BYTE_LETTERS[10]).ids[0]
+        self.merger.pre_tokenizer = pre_tokenizers.Split(BYTE_LETTERS[0], "isolated")
+        self.separator = self.merger.encode(BYTE_LETTERS[0]).ids[0]
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -97,15 +97,12 @@ class TextEncoder:
         if len(self.cache) + len(words) > self.cached_words:
             self.cache.clear()
         new = list(words.difference(self.cache))
-        for word in filter(str.isspace, new):
-            self.cache[word] = self._whole(word)
-        new = [word for word in new if word not in self.cache]
-        # Lists of words are merged as one text each, with line breaks between the words.
+        # Lists of words are merged as one text each, with a character between them that no word has.
         lists = [new[i : i + 1000] for i in range(0, len(new), 1000)]
-        lines = [codecs.charmap_decode("\n".join(names).encode("utf-8"), "strict", BYTE_LETTERS)[0] for names in lists]
+        lines = [codecs.charmap_decode("\0".join(names).encode("utf-8"), "strict", BYTE_LETTERS)[0] for names in lists]
         for names, encoding in zip(lists, self.merger.encode_batch_fast(lines, add_special_tokens=False)):
             ids = np.array(encoding.ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == self.line_break), len(ids)) * 4
+            ends = np.append(np.flatnonzero(ids == self.separator), len(ids)) * 4
             buffer, start = ids.tobytes(), 0
             for name, end in zip(names, ends.tolist()):
                 self.cache[name] = buffer[start:end]
