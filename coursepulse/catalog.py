@@ -19,12 +19,14 @@ from coursepulse.plans import (
     completion,
     conversion,
     course_graph,
+    course_patterns,
     courses,
     exam_difficulty,
     exams,
     learning_reports,
     models,
     operator_jobs,
+    purchase_paths,
     quality,
     student_buckets,
     student_records,
@@ -32,6 +34,7 @@ from coursepulse.plans import (
     subscriptions,
     survival,
     tracks,
+    unusual_days,
     watch_buckets,
 )
 
@@ -125,6 +128,11 @@ JOBS: dict[str, Job] = {
     "last_course_before_purchase": before_purchase.run_last_course_before_purchase,
     "rolling_active_learners": active_learners.run_rolling_active_learners,
     "daily_watch_time_from_buckets": student_buckets.run_daily_watch_time_from_buckets,
+    "frequent_course_sets": course_patterns.run_frequent_course_sets,
+    "course_learning_paths": course_patterns.run_course_learning_paths,
+    "matching_course_histories": course_patterns.run_matching_course_histories,
+    "course_purchase_influence": purchase_paths.run_course_purchase_influence,
+    "unusual_watch_days": unusual_days.run_unusual_watch_days,
     "conversion_prediction": conversion.run_conversion_prediction,
     "renewal_prediction": models.run_renewal_prediction,
     "exam_pass_prediction": models.run_exam_pass_prediction,
