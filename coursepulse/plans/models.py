@@ -417,10 +417,11 @@ def course_recommendations(
 ) -> DataFrame:
     """Ten unwatched catalog courses per learner with training records.
 
-    A model of implicit feedback (ALS) is fitted on all training records and
-    saved with its held-out recall.  Its courses lead the lists when they beat
-    the popularity list on a validation month held back from training;
-    otherwise, and where it knows too few, courses go by how often they are watched.
+    A model of implicit feedback (ALS) is fitted without the last training month,
+    on which it is then compared with the popularity list, and saved with both
+    recalls.  If it does at least as well, it is fitted again on all training
+    records and its courses lead the lists.  Otherwise, and where it knows too few,
+    courses go by how often they are watched.
     """
     catalog = courses.select("course_id").distinct()
     dated = learning.where(F.col("date_watched").isNotNull() & F.col("student_id").isNotNull())
@@ -430,18 +431,18 @@ def course_recommendations(
     earlier = train.where(F.col("date_watched") < F.lit(validation_first))
     month = train.where(F.col("date_watched") >= F.lit(validation_first))
     watched = _written(_watched(earlier, catalog), f"{model_dir}/validation/watched")
-    trial = _recommend(earlier, watched, catalog, top, _fit_als(watched, f"{model_dir}/validation"))
-    use_als = held_out_recall(trial, earlier, month) >= held_out_recall(
-        _recommend(earlier, watched, catalog, top), earlier, month
-    )
+    trial = _recommend(earlier, watched, catalog, top, _fit_als(watched, model_dir))
+    model_recall = held_out_recall(trial, earlier, month)
+    use_als = model_recall >= held_out_recall(_recommend(earlier, watched, catalog, top), earlier, month)
 
     watched = _written(_watched(train, catalog), f"{model_dir}/watched")
-    by_model = _written(_recommend(train, watched, catalog, top, _fit_als(watched, model_dir)), f"{model_dir}/model_lists")
-    popular = _written(_recommend(train, watched, catalog, top), f"{model_dir}/popularity_lists")
-    recalls = {"model_recall": held_out_recall(by_model, train, held_out), "popularity_recall": held_out_recall(popular, train, held_out)}
-    recalls["held_out_recall"] = recalls["model_recall" if use_als else "popularity_recall"]
-    _save_metrics(learning.sparkSession, model_dir, {"uses_als": float(use_als)} | recalls)
-    return by_model if use_als else popular
+    lists = _written(_recommend(train, watched, catalog, top), f"{model_dir}/popularity_lists")
+    recalls = {"uses_als": float(use_als), "model_recall": model_recall, "popularity_recall": held_out_recall(lists, train, held_out)}
+    if use_als:
+        lists = _written(_recommend(train, watched, catalog, top, _fit_als(watched, f"{model_dir}/refitted")), f"{model_dir}/model_lists")
+    recalls["held_out_recall"] = held_out_recall(lists, train, held_out) if use_als else recalls["popularity_recall"]
+    _save_metrics(learning.sparkSession, model_dir, recalls)
+    return lists
 
 
 # Jobs over a snapshot folder ------------------------------------------------------------------------------
