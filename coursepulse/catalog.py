@@ -18,6 +18,7 @@ from coursepulse.plans import (
     before_purchase,
     completion,
     conversion,
+    conversion_intervals,
     course_graph,
     course_patterns,
     courses,
@@ -133,6 +134,7 @@ JOBS: dict[str, Job] = {
     "matching_course_histories": course_patterns.run_matching_course_histories,
     "course_purchase_influence": purchase_paths.run_course_purchase_influence,
     "unusual_watch_days": unusual_days.run_unusual_watch_days,
+    "conversion_rate_intervals": conversion_intervals.run_conversion_rate_intervals,
     "conversion_prediction": conversion.run_conversion_prediction,
     "renewal_prediction": models.run_renewal_prediction,
     "exam_pass_prediction": models.run_exam_pass_prediction,
