@@ -24,6 +24,7 @@ from coursepulse.plans import (
     courses,
     exam_difficulty,
     exams,
+    first_week,
     learning_reports,
     models,
     operator_jobs,
@@ -37,6 +38,7 @@ from coursepulse.plans import (
     tracks,
     unusual_days,
     watch_buckets,
+    watch_cube,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -135,6 +137,8 @@ JOBS: dict[str, Job] = {
     "course_purchase_influence": purchase_paths.run_course_purchase_influence,
     "unusual_watch_days": unusual_days.run_unusual_watch_days,
     "conversion_rate_intervals": conversion_intervals.run_conversion_rate_intervals,
+    "first_week_effect": first_week.run_first_week_effect,
+    "watch_time_cube": watch_cube.run_watch_time_cube,
     "conversion_prediction": conversion.run_conversion_prediction,
     "renewal_prediction": models.run_renewal_prediction,
     "exam_pass_prediction": models.run_exam_pass_prediction,

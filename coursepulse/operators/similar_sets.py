@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Two sets that share 80% of their members miss each other in every band 3 times in a million.
-BANDS = 24
+# Two sets that share 80% of their members miss each other in every band twice in 10,000 times.
+BANDS = 16
 BAND_HASHES = 4
 # Neighbours in a bucket that a set is compared with, on each side.
 REACH = 6
