@@ -23,7 +23,7 @@ from coursepulse.sources.tables import read_table
 UNDETERMINED = "und"
 MAX_GRAM = 4
 # Bound of the sample the model is fitted on, in equal shares for all languages.
-MAX_DOCUMENTS = 5_000
+MAX_DOCUMENTS = 3_000
 
 # Letters and their accents; digits and signs are no part of a word.
 WORD = r"\p{L}[\p{L}\p{M}]*"
@@ -35,17 +35,24 @@ def _grams(word: str, n: int) -> list[str]:
     return [padded[i : i + n] for i in range(max(1, len(padded) - n + 1))]
 
 
+@dataclass
+class Frequencies:
+    """Log frequencies by word (or n-gram) and language."""
+
+    rows: dict[str, int]
+    scores: np.ndarray
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
-    rows: dict[str, int]  # word -> row of scores
-    scores: np.ndarray  # log frequency by word and language
-    grams: list[dict[str, np.ndarray]]  # by length, longest first
+    words: Frequencies
+    grams: list[Frequencies]  # by length, longest first
 
     def backoff(self, word: str) -> np.ndarray:
         for n, known in zip(range(MAX_GRAM, 0, -1), self.grams):
-            if found := [known[gram] for gram in _grams(word, n) if gram in known]:
-                return np.mean(found, axis=0)
+            if found := [known.rows[gram] for gram in _grams(word, n) if gram in known.rows]:
+                return known.scores[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
     def predict(self, texts: list[str | None], unseen: dict[str, np.ndarray]) -> list[tuple[str, float]]:
@@ -56,8 +63,8 @@ class LanguageModel:
             if not words or not self.languages:
                 out.append((UNDETERMINED, 0.0))
                 continue
-            rows = [self.rows.get(word, -1) for word in words]
-            total = self.scores[[row for row in rows if row >= 0]].sum(axis=0)
+            rows = [self.words.rows.get(word, -1) for word in words]
+            total = self.words.scores[[row for row in rows if row >= 0]].sum(axis=0)
             for word in [word for word, row in zip(words, rows) if row < 0]:
                 if (found := unseen.get(word)) is None:
                     if len(unseen) >= 200_000:
@@ -71,9 +78,10 @@ class LanguageModel:
         return out
 
 
-def _log_frequency(counts: dict[str, Counter], languages: list[str]) -> tuple[list[str], np.ndarray]:
+def _log_frequency(counts: dict[str, Counter], languages: list[str]) -> Frequencies:
     table = np.array([[by[name] for name in languages] for by in counts.values()], float).reshape(len(counts), len(languages))
-    return list(counts), np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
+    scores = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
+    return Frequencies({name: row for row, name in enumerate(counts)}, scores)
 
 
 def train(documents: DataFrame, text: str = "text", lang: str = "lang", max_documents: int = MAX_DOCUMENTS) -> LanguageModel:
@@ -86,7 +94,7 @@ def train(documents: DataFrame, text: str = "text", lang: str = "lang", max_docu
     rows = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna().withColumn("key", F.xxhash64("text"))
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()
     if not sizes:
-        return LanguageModel([], {}, np.zeros((0, 0)), [])
+        return LanguageModel([], _log_frequency({}, []), [])
     share, parts = max(1, max_documents // len(sizes)), 1_000_000
     chosen = F.create_map(*[F.lit(x) for name, n in sizes for x in (name, parts * min(1.0, share / max(1, n)))])
     sample = rows.where(F.pmod("key", F.lit(parts)) < F.element_at(chosen, F.col("lang"))).dropDuplicates(["lang", "key"])
@@ -100,9 +108,7 @@ def train(documents: DataFrame, text: str = "text", lang: str = "lang", max_docu
         for n, table in zip(range(MAX_GRAM, 0, -1), by_gram):
             for gram in _grams(word, n):
                 table[gram][name] += count
-    names, scores = _log_frequency(by_word, languages)
-    grams = [dict(zip(*_log_frequency(table, languages))) for table in by_gram]
-    return LanguageModel(languages, {word: i for i, word in enumerate(names)}, scores, grams)
+    return LanguageModel(languages, _log_frequency(by_word, languages), [_log_frequency(table, languages) for table in by_gram])
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
