@@ -27,6 +27,7 @@ from coursepulse.plans import (
     first_week,
     learning_reports,
     models,
+    month_snapshots,
     operator_jobs,
     purchase_paths,
     quality,
@@ -139,6 +140,7 @@ JOBS: dict[str, Job] = {
     "conversion_rate_intervals": conversion_intervals.run_conversion_rate_intervals,
     "first_week_effect": first_week.run_first_week_effect,
     "watch_time_cube": watch_cube.run_watch_time_cube,
+    "student_month_snapshots": month_snapshots.run_student_month_snapshots,
     "conversion_prediction": conversion.run_conversion_prediction,
     "renewal_prediction": models.run_renewal_prediction,
     "exam_pass_prediction": models.run_exam_pass_prediction,
