@@ -9,7 +9,7 @@ know, from four characters down to one.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,11 +23,13 @@ from coursepulse.sources.tables import read_table
 UNDETERMINED = "und"
 MAX_GRAM = 4
 # Bound of the sample the model is fitted on, in equal shares for all languages.
-MAX_DOCUMENTS = 3_000
+MAX_DOCUMENTS = 5_000
 
 # Letters and their accents; digits and signs are no part of a word.
-WORD = r"\p{L}[\p{L}\p{M}]*"
+WORD = r"\p{L}[\p{L}\p{M}]*+"
 _WORD = regex.compile(WORD)
+# Words a task remembers beyond those of the model.
+TASK_WORDS = 300_000
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -55,27 +57,36 @@ class LanguageModel:
                 return known.scores[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
-    def predict(self, texts: list[str | None], unseen: dict[str, np.ndarray]) -> list[tuple[str, float]]:
-        """``(language, score)`` per text; ``unseen`` keeps scores of words met before."""
-        out = []
-        for text in texts:
-            words = _WORD.findall((text or "").lower())
-            if not words or not self.languages:
-                out.append((UNDETERMINED, 0.0))
-                continue
-            rows = [self.words.rows.get(word, -1) for word in words]
-            total = self.words.scores[[row for row in rows if row >= 0]].sum(axis=0)
-            for word in [word for word, row in zip(words, rows) if row < 0]:
-                if (found := unseen.get(word)) is None:
-                    if len(unseen) >= 200_000:
-                        unseen.clear()
-                    found = unseen[word] = self.backoff(word)
-                total = total + found
-            mean = total / len(words)
-            odds = np.exp(mean - mean.max())
-            best = int(total.argmax())
-            out.append((self.languages[best], float(odds[best] / odds.sum())))
-        return out
+
+class _KnownWords(dict):
+    """Row of scores of every word met so far; new words are scored by their n-grams."""
+
+    def __init__(self, model: LanguageModel):
+        super().__init__(model.words.rows)
+        self.model = model
+        self.scores = np.concatenate([model.words.scores, np.zeros((TASK_WORDS, len(model.languages)))])
+
+    def __missing__(self, word: str) -> int:
+        row = len(self)
+        if row == len(self.scores):
+            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+        self.scores[row] = self.model.backoff(word)
+        self[word] = row
+        return row
+
+
+def predict(model: LanguageModel, texts: Iterable[str | None], known: _KnownWords) -> Iterator[tuple[str, float]]:
+    """``(language, score)`` per text."""
+    for text in texts:
+        words = _WORD.findall((text or "").lower())
+        if not words or not model.languages:
+            yield UNDETERMINED, 0.0
+            continue
+        rows = list(map(known.__getitem__, words))
+        mean = known.scores[rows].mean(axis=0)
+        odds = np.exp(mean - mean.max())
+        best = int(mean.argmax())
+        yield model.languages[best], float(odds[best] / odds.sum())
 
 
 def _log_frequency(counts: dict[str, Counter], languages: list[str]) -> Frequencies:
@@ -119,14 +130,16 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     """
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
-    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        unseen: dict[str, np.ndarray] = {}
+    def tell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = _KnownWords(model)
         for batch in batches:
-            found = model.predict(batch.to_pylist(), unseen)
+            if len(known) > len(model.words.rows) + TASK_WORDS:
+                known = _KnownWords(model)
+            found = list(predict(model, batch.to_pylist(), known))
             languages, scores = pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())
             yield pa.StructArray.from_arrays([languages, scores], ["lang_pred", "score"])
 
-    return predict(text)
+    return tell(text)
 
 
 def held_out(key: Column, folds: int = 5) -> Column:
