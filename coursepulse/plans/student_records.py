@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions import as_day
 from coursepulse.sources import Tables, result_dir
 from coursepulse.sources.batches import publish
+from coursepulse.sources.settings import small_tasks
 
 # Each kind of event with the table and the date column it is read from.
 EVENTS = {
@@ -71,4 +72,6 @@ def erase_students(tables: Tables, requests: DataFrame, out_dir: str) -> DataFra
 
 def run_student_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Write the timeline table; return it."""
-    return publish(student_timeline(Tables(spark, base)), result_dir(spark, "student_timeline", base))
+    tables = Tables(spark, base)
+    with small_tasks(tables.student_learning):
+        return publish(student_timeline(tables), result_dir(spark, "student_timeline", base))
