@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.config import DEFAULT_AS_OF
 from coursepulse.sources import Tables
+from coursepulse.sources.settings import small_tasks
 
 # The chain is solved in memory with one row and column per course.
 MAX_COURSES = 2_000
@@ -60,18 +61,21 @@ def course_purchase_influence(learning: DataFrame, purchases: DataFrame, as_of:
         F.count(F.lit(1)).alias("n"), F.sum(F.col("first").cast("int")).alias("n_first")
     )
     students = visits.groupBy("course_id").agg(F.count_distinct("student_id").alias("students"))
-    names = [row.course_id for row in students.select("course_id").limit(MAX_COURSES + 1).collect()]
-    if len(names) > MAX_COURSES:
-        raise ValueError(f"more than {MAX_COURSES} courses: count them by topic first")
-    place = {name: i for i, name in enumerate(sorted(names))}
+    with small_tasks(learning):
+        watched = {row.course_id: row.students for row in students.limit(MAX_COURSES + 1).collect()}
+        if len(watched) > MAX_COURSES:
+            raise ValueError(f"more than {MAX_COURSES} courses: count them by topic first")
+        moved = rows.collect()
+    names = sorted(watched)
+    place = {name: i for i, name in enumerate(names)}
     counts = np.zeros((len(names) + 1, len(names) + 2))
-    for row in rows.collect():
+    for row in moved:
         ends_in = len(names) + (0 if row.buys else 1)
         counts[place[row.course_id] + 1, ends_in if row.next is None else place[row.next]] += row.n
         counts[0, place[row.course_id]] += row.n_first
     found = _influence(counts) if names else []
-    influence = [(name, None if np.isnan(found[i]) else float(found[i])) for name, i in place.items()]
-    return students.join(spark.createDataFrame(influence, "course_id bigint, influence double"), "course_id")
+    influence = [(name, watched[name], None if np.isnan(found[i]) else float(found[i])) for name, i in place.items()]
+    return spark.createDataFrame(influence, "course_id bigint, students bigint, influence double")
 
 
 def run_course_purchase_influence(spark: SparkSession, base: str) -> DataFrame:
