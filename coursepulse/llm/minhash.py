@@ -164,19 +164,20 @@ def similar_links(sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> lis
     return links
 
 
-def _portions(nodes: DataFrame, groups: DataFrame, task_shingles: int) -> DataFrame:
+def _portions(nodes: DataFrame, groups: DataFrame, task_shingles: int) -> tuple[DataFrame, DataFrame | None]:
     """``(portion, node)``: which sets are compared with each other in one task.
 
     A group that fits is one portion.  A larger one is divided into its bands'
     buckets, whose members agree on a band.  A bucket that is still too large is dealt in
     parts; a random quarter of a part's room goes to the same members in all parts,
-    through which texts in different parts hang together.
+    through which most texts in different parts hang together.  The members of such
+    buckets, ``(bucket, node, n_shingles)``, are returned too, for :func:`_remaining`.
     """
     sized = groups.join(nodes.select("node", "n_shingles"), "node")
     total = F.sum("n_shingles").alias("total")
     large = stored(sized.groupBy("portion").agg(total).where(F.col("total") > task_shingles).select("portion"), "large_groups")
     if large.isEmpty():
-        return groups
+        return groups, None
     members = stored(sized.join(large, "portion", "left_semi").select("node", "n_shingles"), "large_group_members")
     in_bands = members.join(nodes.select("node", "bands"), "node").select(F.explode("bands").alias("portion"), "node", "n_shingles")
     buckets = stored(in_bands.groupBy("portion").agg(total, F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
@@ -189,7 +190,35 @@ def _portions(nodes: DataFrame, groups: DataFrame, task_shingles: int) -> DataFr
         .withColumn("part", F.explode(F.when((F.col("parts") > 1) & everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))))
         .select(F.xxhash64("portion", "part").alias("portion"), "node")
     )
-    return groups.join(large, "portion", "left_anti").unionByName(dealt)
+    in_parts = in_bands.join(buckets.where(F.col("total") > task_shingles).select("portion"), "portion", "left_semi")
+    return groups.join(large, "portion", "left_anti").unionByName(dealt), in_parts.withColumnRenamed("portion", "bucket")
+
+
+def _remaining(in_parts: DataFrame, links: DataFrame, task_shingles: int) -> DataFrame:
+    """``(portion, node)``: what is left to compare in buckets that were dealt in parts.
+
+    Members that ``links`` connect need no further comparison.  Of two that are not
+    connected, one at least is outside the bucket's largest component, so
+    those outside are compared with all members: each block of the ones with each block of the others.
+    """
+    found = in_parts.join(connected_components(links), "node", "left")
+    members = stored(found.select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component")), "bucket_members")
+    sizes = members.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("size"))
+    buckets = sizes.groupBy("bucket").agg(
+        F.max_by("component", F.struct("size", "component")).alias("largest"), F.sum("size").alias("total"), F.max("size").alias("inside")
+    ).where("total > inside")
+
+    def blocks(shingles: Column) -> Column:
+        return F.ceil(shingles / (0.5 * task_shingles))
+
+    placed = members.join(stored(buckets, "open_buckets"), "bucket").select(
+        "bucket", "node", (F.col("component") != F.col("largest")).alias("outside"),
+        blocks(F.col("total") - F.col("inside")).alias("rows"), blocks(F.col("total")).alias("columns"),
+    )
+    row, column = [F.pmod(F.xxhash64("node", F.lit(side)), F.col(side)) for side in ("rows", "columns")]
+    everyone = placed.select("bucket", "node", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), column.alias("column"))
+    outside = placed.where("outside").select("bucket", "node", row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
+    return everyone.unionByName(outside).select(F.xxhash64("bucket", "row", "column").alias("portion"), "node").distinct()
 
 
 def _compare(texts: DataFrame, n: int, min_percent: int) -> DataFrame:
@@ -252,8 +281,14 @@ def group_similar(
     wanted = nodes.join(groups, "node", "left_semi").select("node", "text_key.*")
     texts = documents.select(*_text_keys(), "text").groupBy("text_a", "text_b").agg(F.first("text").alias("text"))
     texts = stored(texts.join(wanted.hint("merge"), ["text_a", "text_b"]).select("node", "text"), "candidate_texts")
-    portions = _portions(nodes, groups, task_shingles)
-    links = stored(_compare(texts.join(portions.hint("merge"), "node"), shingle_words, min_percent), "links")
+
+    def compared(portions: DataFrame) -> DataFrame:
+        return stored(_compare(texts.join(portions.hint("merge"), "node"), shingle_words, min_percent), "links")
+
+    portions, in_parts = _portions(nodes, groups, task_shingles)
+    links = compared(portions)
+    if in_parts is not None and not in_parts.isEmpty():
+        links = links.unionByName(compared(_remaining(in_parts, links, task_shingles)))
 
     components = connected_components(links)
     members = stored(

@@ -1,9 +1,10 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from corpus import ODD_TEXTS, by_id, documents, empty
-from coursepulse.llm.minhash import group_similar, similar_links, sketch
+from coursepulse.llm.minhash import _remaining, group_similar, similar_links, sketch
 
 
 def word_sets(texts, n=4):
@@ -83,3 +84,14 @@ def test_sketches_fill_and_estimate_similarity():
         a, b = sketch(both[:size], 4096), sketch(both[size - shared :], 4096)
         assert (a != np.iinfo(np.uint64).max).all()
         assert abs((a == b).mean() - shared / len(both)) < 0.05
+
+
+def test_members_of_a_dealt_bucket_that_are_not_linked_meet(spark):
+    in_parts = spark.createDataFrame([(1, node, 100) for node in range(40)], "bucket bigint, node bigint, n_shingles bigint")
+    links = spark.createDataFrame([(node, node + 1) for node in range(25)], "u bigint, v bigint")
+    portions = {}
+    for portion, node in _remaining(in_parts, links, task_shingles=1000).collect():
+        portions.setdefault(portion, set()).add(node)
+    met = {pair for members in portions.values() for pair in combinations(sorted(members), 2)}
+    assert {(a, b) for a, b in combinations(range(40), 2) if b > 25} <= met
+    assert len(portions) > 1 and max(map(len, portions.values())) < 40
