@@ -307,8 +307,9 @@ def lifetime_learning_summary(
     exam attempts and certificates (zeros when nothing matches)."""
     views = learning.groupBy("student_id").agg(
         F.sum("minutes_watched").alias("__m"),
-        F.count_distinct("date_watched").alias("watch_days"),
-        F.count_distinct("course_id").alias("courses_watched"),
+        # Sets are small, and spare a shuffled row for each day and each course.
+        F.size(F.collect_set("date_watched")).alias("watch_days"),
+        F.size(F.collect_set("course_id")).alias("courses_watched"),
     )
     engaged = engagement.groupBy("student_id").agg(F.count_distinct("date_engaged").alias("engaged_days"))
     exams = attempts.groupBy("student_id").agg(F.count(F.lit(1)).alias("exam_attempts"))
