@@ -13,6 +13,7 @@ from coursepulse.functions.columns import MINUTES_TOTAL, as_day
 from coursepulse.operators.intervals import plan_months
 from coursepulse.sources import Tables, result_dir
 from coursepulse.sources.batches import read_batches, write_batch
+from coursepulse.sources.settings import small_tasks
 
 
 def _by_month(tables: Tables, last: dt.date) -> DataFrame:
@@ -101,5 +102,6 @@ def write_snapshots(snapshots: DataFrame, path: str, number: int) -> DataFrame:
 
 def run_student_month_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """All months of the snapshot, written as a table; a rerun replaces them."""
-    path = result_dir(spark, "student_month_snapshots", base)
-    return write_snapshots(student_month_snapshots(Tables(spark, base)), path, time.time_ns())
+    tables, path = Tables(spark, base), result_dir(spark, "student_month_snapshots", base)
+    with small_tasks(tables.student_learning):
+        return write_snapshots(student_month_snapshots(tables), path, time.time_ns())
