@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.operators.frequent_paths import frequent_paths
 from coursepulse.operators.similar_sets import match_similar_sets
 from coursepulse.sources import Tables
 
@@ -23,17 +24,10 @@ def course_histories(learning: DataFrame) -> DataFrame:
 def frequent_course_sets(learning: DataFrame, one_in: int = SETS_ONE_IN) -> DataFrame:
     """All sets of three or more courses that at least one student in ``one_in`` watched.
 
-    Frequent-pattern trees are grown in parallel, one for each group of courses,
-    so no sets are listed that turn out to be rare.
+    A set is the path through its courses in the order of their ids.
     """
-    histories = course_histories(learning).persist()
-    n = histories.count()
-    # The library rounds the threshold up from a fraction; half a student less keeps it exact.
-    support = max(0.0, (-(-n // one_in) - 0.5) / max(1, n))
-    sets = FPGrowth(itemsCol="courses", minSupport=support).fit(histories).freqItemsets
-    return sets.where(F.size("items") >= SHORTEST).select(
-        F.sort_array("items").alias("courses"), F.col("freq").alias("students"), (F.col("freq") / F.lit(float(n))).alias("student_share")
-    )
+    watched = learning.select(F.col("student_id").alias("owner"), F.col("course_id").alias("item"), F.col("course_id").alias("place"))
+    return frequent_paths(watched, one_in, SHORTEST).toDF("courses", "students", "student_share")
 
 
 def course_learning_paths(learning: DataFrame, one_in: int = PATHS_ONE_IN) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from itertools import combinations, permutations
 
+from coursepulse.operators.frequent_paths import frequent_paths
 from coursepulse.plans.course_patterns import course_learning_paths, frequent_course_sets, matching_course_histories
 from coursepulse.sources import Tables
 from snapshots import data_dir
@@ -90,3 +91,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for find in (frequent_course_sets, course_learning_paths, matching_course_histories):
         assert find(none).count() == 0
+
+
+def test_paths_are_exact_across_blocks(spark):
+    rows = viewing(random.Random(4), students=300, courses=6)
+    taken = spark.createDataFrame(rows, SCHEMA).where("date_watched IS NOT NULL").selectExpr(
+        "student_id AS owner", "course_id AS item", "CAST(unix_date(date_watched) AS bigint) AS place"
+    )
+    whole = sorted(frequent_paths(taken, 8, 2).collect())
+    assert len(whole) > 5 and sorted(frequent_paths(taken, 8, 2, block_rows=60).collect()) == whole
