@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +33,11 @@ def course_learning_paths(learning: DataFrame, one_in: int = PATHS_ONE_IN) -> Da
     """All orders in which at least one student in ``one_in`` took up three or more courses.
 
     A course counts on the first day it was watched.  Courses first watched on one
-    day are one step, which has no order.
+    day have no order.
     """
-    first = learning.where("date_watched IS NOT NULL").groupBy("student_id", "course_id").agg(F.min("date_watched").alias("day"))
-    steps = first.groupBy("student_id", "day").agg(F.sort_array(F.collect_set("course_id")).alias("step"))
-    taken = steps.groupBy("student_id").agg(F.sort_array(F.collect_list(F.struct("day", "step"))).alias("steps"))
-    paths = taken.select(F.col("steps.step").alias("sequence")).persist()
-    n, longest = paths.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("sequence")), F.lit(0))).first()
-    found = PrefixSpan(minSupport=max(0.0, (-(-n // one_in) - 0.5) / max(1, n)), maxPatternLength=max(1, longest)).findFrequentSequentialPatterns(paths)
-    in_order = (F.size("sequence") >= SHORTEST) & F.forall("sequence", lambda step: F.size(step) == 1)
-    return found.where(in_order).select(
-        F.flatten("sequence").alias("path"), F.col("freq").alias("students"), (F.col("freq") / F.lit(float(n))).alias("student_share")
-    )
+    dated = learning.where("date_watched IS NOT NULL")
+    taken = dated.select(F.col("student_id").alias("owner"), F.col("course_id").alias("item"), F.unix_date("date_watched").cast("bigint").alias("place"))
+    return frequent_paths(taken, one_in, SHORTEST).toDF("path", "students", "student_share")
 
 
 def matching_course_histories(learning: DataFrame, min_similarity: float = 0.8) -> DataFrame:
