@@ -15,6 +15,7 @@ def sum_in_window(
     start: str,
     end: str,
     total_as: str = "total",
+    by_day: bool = False,
 ) -> DataFrame:
     """Sum ``value`` over each key's facts dated within ``[start, end]``.
 
@@ -26,13 +27,11 @@ def sum_in_window(
 
     Facts are first reduced to one row per (key, date) with partial
     aggregation, so a heavy key contributes at most one row per day to the
-    shuffle join; the viewing table is scanned once.
+    shuffle join; the viewing table is scanned once.  ``by_day`` says that
+    ``facts`` has one row per key and date already.
     """
-    daily = (
-        facts.groupBy(key, at)
-        .agg(F.sum(value).alias("__v"))
-        .withColumn("__m", F.lit(1))
-    )
+    daily = facts.select(key, at, F.col(value).alias("__v")) if by_day else facts.groupBy(key, at).agg(F.sum(value).alias("__v"))
+    daily = daily.withColumn("__m", F.lit(1))
     cols = windows.columns
     joined = windows.join(daily, key, "left")
     inside = F.col(at).between(F.col(start), F.col(end))

@@ -1,8 +1,9 @@
 """The end-to-end snapshot run: every core learner analysis written as its own table.
 
 Subscription periods are computed once, written, and read back by every
-analysis that needs paid status; the career-track funnels are derived from
-the written track-progress table.  Reading written tables back cuts each
+analysis that needs paid status; the watch-time buckets are derived from the
+written daily watch time, and the career-track funnels from the written
+track-progress table.  Reading written tables back cuts each
 downstream plan's lineage, so a lost executor late in the run recomputes from
 Parquet, not from the raw exports.
 
@@ -61,7 +62,7 @@ def learner_analytics_batch(tables: Tables, out_root: str, as_of=DEFAULT_AS_OF)
 
     periods = put("subscription_periods", subscription_periods(t.student_purchases))
     put("engaged_student_count", engaged_student_count(t.student_engagement))
-    put("daily_watch_time", daily_watch_time(t.student_learning, periods))
+    watched = put("daily_watch_time", daily_watch_time(t.student_learning, periods))
     put("onboarding_status", onboarding_status(t.student_info, t.student_engagement))
     put("daily_engagement", daily_engagement(t.student_engagement, periods))
     put("course_watch_metrics", course_watch_metrics(t.course_info, t.student_learning))
@@ -82,9 +83,9 @@ def learner_analytics_batch(tables: Tables, out_root: str, as_of=DEFAULT_AS_OF)
     put("track_funnel", track_funnel(progress))
     put(
         "pre_conversion_watch_buckets",
-        pre_conversion_watch_buckets(t.student_info, t.student_purchases, t.student_learning, as_of),
+        pre_conversion_watch_buckets(t.student_info, t.student_purchases, watched, as_of, by_day=True),
     )
-    put("paid_watch_buckets", paid_watch_buckets(t.student_info, periods, t.student_learning, as_of))
+    put("paid_watch_buckets", paid_watch_buckets(t.student_info, periods, watched, as_of, by_day=True))
 
     counts = [
         written[name].agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -21,13 +21,14 @@ PAID_EDGES = (0, 30, 60, 120, 240, 480, 1000, 2000, 3000, 4000, 6000)
 
 
 def pre_conversion_watch_buckets(
-    students: DataFrame, purchases: DataFrame, learning: DataFrame, as_of=DEFAULT_AS_OF
+    students: DataFrame, purchases: DataFrame, learning: DataFrame, as_of=DEFAULT_AS_OF, by_day: bool = False
 ) -> DataFrame:
     """Per student: minutes from registration to the first purchase (or to
     ``as_of`` for students who never bought), a converted flag and a bucket.
 
     The first purchase ignores refunds and is not capped at ``as_of``; both
-    ends of the window are included.
+    ends of the window are included.  ``by_day`` says that ``learning`` holds
+    totals per student and day.
     """
     people = students.select("student_id", "date_registered").distinct()
     windows = conversion_window(
@@ -36,7 +37,7 @@ def pre_conversion_watch_buckets(
     )
     totals = sum_in_window(
         windows, learning, "student_id", "date_watched", "minutes_watched",
-        "date_registered", "__end", total_as="total_minutes_watched",
+        "date_registered", "__end", total_as="total_minutes_watched", by_day=by_day,
     )
     return bucketize(totals, "total_minutes_watched", PRE_CONVERSION_EDGES).select(
         "student_id", "date_registered", "f2p", "total_minutes_watched", "buckets"
@@ -44,13 +45,13 @@ def pre_conversion_watch_buckets(
 
 
 def paid_watch_buckets(
-    students: DataFrame, periods: DataFrame, learning: DataFrame, as_of=DEFAULT_AS_OF
+    students: DataFrame, periods: DataFrame, learning: DataFrame, as_of=DEFAULT_AS_OF, by_day: bool = False
 ) -> DataFrame:
     """Per registered buyer: minutes within the span from the first period
     start to the last end (capped at ``as_of``), its length and a bucket.
 
     Gaps between purchases count as paid; buyers missing from the student
-    table drop out.
+    table drop out.  ``by_day`` is as above.
     """
     spans = period_envelope(
         periods, "student_id", as_of,
@@ -60,7 +61,7 @@ def paid_watch_buckets(
     windows = spans.join(people, "student_id")
     totals = sum_in_window(
         windows, learning, "student_id", "date_watched", "minutes_watched",
-        "__start", "__end", total_as="total_minutes_watched",
+        "__start", "__end", total_as="total_minutes_watched", by_day=by_day,
     )
     return bucketize(totals, "total_minutes_watched", PAID_EDGES).select(
         "student_id", "date_registered", "total_minutes_watched", "num_paid_days", "buckets"

@@ -5,8 +5,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from coursepulse.catalog import CORE, JOBS
+from coursepulse.config import DEFAULT_AS_OF
 from coursepulse.plans.batch import ANALYSES, learner_analytics_batch
 from coursepulse.plans.quality import clean_table, load_learning_tables, rejected_rows, typed_rows
+from coursepulse.plans.subscriptions import daily_watch_time, subscription_periods
+from coursepulse.plans.watch_buckets import paid_watch_buckets, pre_conversion_watch_buckets
 from coursepulse.sources import Tables, result_dir
 from coursepulse.sources.batches import published
 from snapshots import data_dir
@@ -55,3 +58,13 @@ def test_country_codes_lose_all_white_space_around_them(spark):
 
     codes = spark.createDataFrame([("\tus\n",), ("  de ",), ("\r\n",), (None,), ("g b",)], "c string")
     assert [r[0] for r in codes.select(clean_code(F.col("c"))).collect()] == ["US", "DE", None, None, "G B"]
+
+
+def test_buckets_from_daily_totals(spark):
+    t = Tables(spark, data_dir("odd"))
+    periods = subscription_periods(t.student_purchases)
+    watched = daily_watch_time(t.student_learning, periods)
+    before = [pre_conversion_watch_buckets(t.student_info, t.student_purchases, *rest) for rest in ((t.student_learning,), (watched, DEFAULT_AS_OF, True))]
+    paid = [paid_watch_buckets(t.student_info, periods, *rest) for rest in ((t.student_learning,), (watched, DEFAULT_AS_OF, True))]
+    for whole, daily in (before, paid):
+        assert sorted(map(str, whole.collect())) == sorted(map(str, daily.collect()))
