@@ -12,6 +12,11 @@ TASK_ROWS = 500_000
 TASK_BYTES = "8m"
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """Partitions in which to shuffle ``rows``: the session's number, or more for large tables."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // TASK_ROWS))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Set ``values`` for the jobs started within, and restore what was set before."""
@@ -33,9 +38,7 @@ def small_tasks(largest: DataFrame) -> AbstractContextManager[None]:
 
     ``largest`` is the largest table that the job reads.
     """
-    spark = largest.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-largest.count() // TASK_ROWS))
-    return settings(spark, {
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    return settings(largest.sparkSession, {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions_for(largest)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
     })

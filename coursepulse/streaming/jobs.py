@@ -15,6 +15,7 @@ from coursepulse.plans.activity import onboarding_status
 from coursepulse.plans.subscriptions import certificate_paid_status, daily_watch_time, subscription_periods
 from coursepulse.sources import Tables, work_dir
 from coursepulse.sources.batches import latest_rows
+from coursepulse.sources.settings import partitions_for, small_tasks
 from coursepulse.streaming.feeds import file_feed, reduce_stream
 
 
@@ -33,7 +34,13 @@ def engagement_stream_daily(feed: DataFrame, target: str) -> DataFrame:
 def learning_stream_daily_paid(feed: DataFrame, purchases: DataFrame, target: str) -> DataFrame:
     """Minutes per student-day with the day's paid status, as of the last batch that touched the day."""
     periods = subscription_periods(purchases)
-    days = reduce_stream(feed, lambda rows: daily_watch_time(rows, periods), target)
+
+    # Rows are moved before they are summed up, and to more tasks the more there are, so that a task's memory stays the same.
+    def per_day(rows: DataFrame) -> DataFrame:
+        return daily_watch_time(rows.repartition("student_id", "date_watched"), periods)
+
+    days = reduce_stream(feed, per_day, target)
+    days = days.repartition(partitions_for(days), "student_id", "date_watched")
     return days.groupBy("student_id", "date_watched").agg(
         F.sum("minutes_watched").cast(MINUTES_TOTAL).alias("minutes_watched"), F.max_by("paid", "batch").alias("paid")
     )
@@ -81,8 +88,9 @@ def run_engagement_stream_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_learning_stream_daily_paid(spark: SparkSession, base: str) -> DataFrame:
-    feed, purchases = file_feed(spark, base, "student_learning"), Tables(spark, base).student_purchases
-    return learning_stream_daily_paid(feed, purchases, work_dir(spark, "learning_stream_daily_paid"))
+    feed, tables = file_feed(spark, base, "student_learning"), Tables(spark, base)
+    with small_tasks(tables.student_learning):
+        return learning_stream_daily_paid(feed, tables.student_purchases, work_dir(spark, "learning_stream_daily_paid"))
 
 
 def run_purchases_stream_periods(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from coursepulse.plans.subscriptions import (
     daily_watch_time,
     subscription_periods,
 )
-from coursepulse.sources import Tables
+from coursepulse.sources import Tables, settings
 from coursepulse.streaming import jobs
 from coursepulse.streaming.feeds import file_feed
 
@@ -102,3 +102,11 @@ def test_restart_and_part_files_neither_lose_nor_repeat(spark):
                     got = job(feed_of(spark, root, name), *static, os.path.join(root, job.__name__))
                 want = batch(spark.read.parquet(os.path.join(root, f"{name}.parquet")))
                 same(got, want.select(*[F.col(c).cast(kind) for c, kind in got.dtypes]))
+
+
+def test_daily_watch_time_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(settings, "TASK_ROWS", 1000)
+    base = data_dir("odd")
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    days = jobs.learning_stream_daily_paid(file_feed(spark, base, "student_learning"), Tables(spark, base).student_purchases, target)
+    assert days.rdd.getNumPartitions() >= days.count() / 1000 > 8
