@@ -56,9 +56,10 @@ def frequent_paths(taken: DataFrame, one_in: int, shortest: int, block_rows: int
     """
     blocks = max(1, -(-taken.count() // block_rows))
     block = F.pmod(F.xxhash64("owner"), F.lit(blocks)).alias("block")
+    # Repeated items go before the rows are dealt, so that an owner with very many rows is no heavier than its items.
+    first = taken.groupBy("owner", "item").agg(F.min("place").alias("place")).select(block, "owner", "item", "place")
     # With three times the partitions, few tasks get more than one block.
-    dealt = taken.select(block, "owner", "item", "place").repartition(3 * blocks, "block")
-    first = dealt.groupBy("block", "owner", "item").agg(F.min("place").alias("place")).groupBy("block")
+    first = first.repartition(3 * blocks, "block").groupBy("block")
     # Four standard deviations, so that a frequent path is seldom missed in a block.
     margin = 4.0 if blocks > 1 else 0.0
 
