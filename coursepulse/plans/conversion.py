@@ -27,29 +27,35 @@ def conversion_rows(
 ) -> DataFrame:
     """Per month end, each registered student without a purchase so far: features
     from rows dated up to that day, and ``converted`` from the month after it."""
-    days = F.array(*[F.lit(day) for day in month_ends])
     first = purchases.groupBy("student_id").agg(F.min("date_purchased").alias("first_purchase"))
     people = students.groupBy("student_id").agg(F.min("date_registered").alias("date_registered"))
-    rows = people.join(first, "student_id", "left").select("*", F.explode(days).alias("as_of")).where(
-        (F.col("date_registered") <= F.col("as_of")) & F.coalesce(F.col("first_purchase") > F.col("as_of"), F.lit(True))
-    )
     active = learning.select("student_id", F.col("date_watched").alias("day"), F.col("minutes_watched").alias("minutes")).unionByName(
         engagement.select("student_id", F.col("date_engaged").alias("day"), F.lit(None).cast("decimal(12,2)").alias("minutes"))
     )
+    # Narrow rows are moved to their student, where all month ends are summed up.
     daily = active.where(F.col("day") <= F.lit(max(month_ends))).groupBy("student_id", "day").agg(
         F.coalesce(F.sum("minutes"), F.lit(0)).cast("double").alias("minutes")
-    )
-    recent = F.col("day") > F.date_sub("as_of", 30)
-    usage = daily.select("*", F.explode(days).alias("as_of")).where(F.col("day") <= F.col("as_of")).groupBy("student_id", "as_of").agg(
-        F.sum("minutes").alias("minutes"), F.sum(F.when(recent, F.col("minutes"))).alias("recent_minutes"),
-        F.count(F.lit(1)).alias("days"), F.count_if(recent).alias("recent_days"),
-    )
+    ).repartition("student_id")
+
+    def used(as_of: dt.date):
+        past = F.col("day") <= F.lit(as_of)
+        recent = past & (F.col("day") > F.lit(as_of - dt.timedelta(days=30)))
+        return F.struct(
+            F.sum(F.when(past, F.col("minutes"))).alias("minutes"), F.sum(F.when(recent, F.col("minutes"))).alias("recent_minutes"),
+            F.count_if(past).alias("days"), F.count_if(recent).alias("recent_days"),
+        )
+
+    usage = daily.groupBy("student_id").agg(F.array(*[used(day) for day in month_ends]).alias("usage"))
+    days = F.posexplode(F.array(*[F.lit(day) for day in month_ends])).alias("month", "as_of")
+    rows = people.join(first, "student_id", "left").join(usage, "student_id", "left").select("*", days).where(
+        (F.col("date_registered") <= F.col("as_of")) & F.coalesce(F.col("first_purchase") > F.col("as_of"), F.lit(True))
+    ).select("student_id", "as_of", "date_registered", "first_purchase", F.get("usage", F.col("month")).alias("used")).select("*", "used.*")
     registered = F.datediff("as_of", "date_registered")
 
     def log(name: str):
         return F.log1p(F.greatest(F.coalesce(F.col(name), F.lit(0)).cast("double"), F.lit(0.0))).alias(f"log_{name}")
 
-    return rows.join(usage, ["student_id", "as_of"], "left").select(
+    return rows.select(
         "student_id", "as_of", "date_registered",
         F.coalesce(F.col("first_purchase") <= F.last_day(F.date_add("as_of", 1)), F.lit(False)).cast("int").alias("converted"),
         F.log1p(registered.cast("double")).alias("log_days_registered"),

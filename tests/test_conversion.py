@@ -4,7 +4,7 @@ import tempfile
 
 from compare import duck_rows
 from snapshots import data_dir
-from coursepulse.plans.conversion import conversion_prediction
+from coursepulse.plans.conversion import MONTH_ENDS, conversion_prediction, conversion_rows
 from coursepulse.sources import Tables
 
 OPEN_STUDENTS = """
@@ -24,3 +24,11 @@ def test_scores_every_open_student(spark):
     assert all(0 <= r.conversion_probability <= 1 for r in rows)
     metrics = dict(spark.read.parquet(f"{folder}/metrics").collect())
     assert metrics["auc"] >= metrics["newest_first_auc"]
+
+
+def test_month_ends_are_not_shuffled(spark):
+    t = Tables(spark, data_dir("odd"))
+    rows = conversion_rows(t.student_info, t.student_purchases, t.student_learning, t.student_engagement, MONTH_ENDS)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert shuffled and not [line for line in shuffled if "as_of#" in line]
