@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -43,6 +44,10 @@ RECO_VALIDATION_FIRST = dt.date(2022, 9, 1)
 RECO_TOP = 10
 # Blocks in which ids are numbered.
 ID_BLOCKS = 1000
+# Students and their ratings are dealt to the model's tasks in blocks of about this size.
+RATINGS_PER_BLOCK = 5_000_000
+# Scores a task holds in memory when it rates all courses for some students.
+SCORES_AT_ONCE = 2_000_000
 
 SEED = 7
 
@@ -302,40 +307,54 @@ def learner_segments(
 # Recommendations --------------------------------------------------------------------------------------
 
 
-def _watched(learning: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(student, course, strength) for catalog courses, strength growing with minutes."""
-    return (
-        learning.join(catalog, "course_id")
-        .groupBy("student_id", "course_id")
-        .agg(F.log1p(F.greatest(F.coalesce(F.sum("minutes_watched"), F.lit(0)).cast("double"), F.lit(0.0))).alias("m"))
-        .select("student_id", "course_id", (F.col("m") + F.lit(1.0)).alias("strength"))
+def _histories(learning: DataFrame, catalog: DataFrame, validation_first, train_last, holdout_last) -> DataFrame:
+    """One row per student with what they watched, so that lists are made and checked without joins.
+
+    ``earlier`` and ``train`` hold catalog courses with a strength that grows with
+    minutes, ``earlier`` only those from before the validation month; ``earlier_any``
+    and ``train_any`` tell whether there is any record, also of other courses.
+    ``new_in_month`` and ``new_held_out`` hold the courses first watched then.
+    """
+    day = F.col("date_watched")
+    earlier, train = day < F.lit(validation_first), day <= F.lit(train_last)
+
+    def strength(period):
+        minutes = F.coalesce(F.sum(F.when(period, F.col("minutes_watched").cast("double"))), F.lit(0.0))
+        return F.when(F.max(period), F.log1p(F.greatest(minutes, F.lit(0.0))) + F.lit(1.0))
+
+    pairs = (
+        learning.where(day <= F.lit(holdout_last)).groupBy("student_id", "course_id")
+        .agg(
+            strength(earlier & train).alias("earlier"), strength(train).alias("train"),
+            F.max(train & ~earlier).alias("in_month"), F.max(~train).alias("held_out"),
+        )
+        .join(catalog.withColumn("known", F.lit(True)), "course_id", "left")
+    )
+    watched = pairs.repartition("student_id").groupBy("student_id").agg(
+        F.collect_list(F.struct("course_id", "known", "earlier", "train", "in_month", "held_out")).alias("c"),
+        F.max(F.col("earlier").isNotNull()).alias("earlier_any"), F.max(F.col("train").isNotNull()).alias("train_any"),
     )
 
+    def rated(period):
+        kept = F.filter("c", lambda c: c["known"] & c[period].isNotNull())
+        return F.transform(kept, lambda c: F.struct(c["course_id"].alias("course_id"), c[period].alias("strength"))).alias(period)
 
-def _tiers(seen: DataFrame) -> list[tuple[int, int]]:
-    """Bands ``(low, high]`` of seen-course counts, widening by 4x up to the
-    largest count, so each band can ask for ``top + high`` candidates."""
-    most = seen.agg(F.max("n_seen")).first()[0] or 0
-    bands, low, high = [], -1, 10
-    while True:
-        bands.append((low, high))
-        if high >= most:
-            return bands
-        low, high = high, high * 4
-
-
-def _popular_candidates(students_seen: DataFrame, popular: DataFrame, top: int) -> DataFrame:
-    """Per student, the ``top + n_seen`` most-watched catalog courses: at
-    least ``top`` of them are unseen.  Each student explodes only the ranks
-    it needs and meets the ranked list on the rank (an equi-join)."""
-    ranks = students_seen.select(
-        "student_id", F.explode(F.sequence(F.lit(1), F.lit(top) + F.col("n_seen"))).alias("pop_rank")
-    )
-    return ranks.join(popular, "pop_rank").select(
-        "student_id", "course_id", F.lit(1).alias("source"), (-F.col("pop_rank")).cast("double").alias("score")
+    def new(since, before):
+        return F.filter("c", lambda c: c[since] & c[before].isNull())["course_id"]
+
+    return watched.select(
+        "student_id", rated("earlier"), rated("train"), "earlier_any", "train_any",
+        new("in_month", "earlier").alias("new_in_month"), new("held_out", "train").alias("new_held_out"),
     )
 
 
+def _by_popularity(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row: all catalog courses, those with most viewing records first."""
+    counts = catalog.join(records.groupBy("course_id").agg(F.count(F.lit(1)).alias("records")), "course_id", "left")
+    ranked = F.sort_array(F.collect_list(F.struct((-F.coalesce("records", F.lit(0))).alias("order"), "course_id")))
+    return counts.agg(ranked["course_id"].alias("popular"))
+
+
 def _numbered(ids: DataFrame, number_as: str) -> DataFrame:
     """Each distinct id with a small integer of its own, as ALS needs.
 
@@ -347,67 +366,67 @@ def _numbered(ids: DataFrame, number_as: str) -> DataFrame:
     return ids.distinct().select(name, (place * ID_BLOCKS + block).cast("int").alias(number_as))
 
 
-def _fit_als(watched: DataFrame, folder: str) -> tuple[ALSModel, DataFrame, DataFrame]:
+def _fit_als(histories: DataFrame, period: str, folder: str) -> tuple[ALSModel, DataFrame, DataFrame]:
     """An implicit-feedback model, and the numbers it knows students and courses by."""
+    watched = histories.where(F.size(period) > 0)
     users = _written(_numbered(watched.select("student_id"), "user"), f"{folder}/users")
-    items = _written(_numbered(watched.select("course_id"), "item"), f"{folder}/items")
+    rated = watched.select("student_id", period).join(users, "student_id").select("user", F.explode(period).alias("r"))
+    rated = _written(rated.select("user", "r.course_id", "r.strength"), f"{folder}/ratings")
+    items = _written(_numbered(rated.select("course_id"), "item"), f"{folder}/items")
     als = ALS(
         userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=8, regParam=0.05,
         alpha=20.0, maxIter=12, seed=SEED, coldStartStrategy="drop", nonnegative=True,
+        numUserBlocks=max(10, rated.count() // RATINGS_PER_BLOCK),
     )
-    model = als.fit(watched.join(users, "student_id").join(items, "course_id").select("user", "item", "strength"))
+    model = als.fit(rated.join(F.broadcast(items), "course_id").select("user", "item", "strength"))
     model.write().save(f"{folder}/model")
     return model, users, items
 
 
-def _als_candidates(fitted: tuple[ALSModel, DataFrame, DataFrame], students_seen: DataFrame, top: int) -> DataFrame:
-    model, users, items = fitted
-    parts = []
-    for low, high in _tiers(students_seen):
-        band = students_seen.where((F.col("n_seen") > low) & (F.col("n_seen") <= high)).join(users, "student_id")
-        recs = model.recommendForUserSubset(band.select("user"), top + high)
-        parts.append(recs.select("user", F.explode("recommendations").alias("r")))
-    out = reduce(DataFrame.unionByName, parts).select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("rating"))
-    return out.join(users, "user").join(items, "item").select(
-        "student_id", "course_id", F.lit(0).alias("source"), F.col("rating").cast("double").alias("score")
-    )
+def _with_model_courses(fitted: tuple[ALSModel, DataFrame, DataFrame], histories: DataFrame, period: str, top: int) -> DataFrame:
+    """``histories`` with ``suggested``: the ``top`` unseen courses that the model rates highest for each student.
 
-
-def _recommend(
-    train: DataFrame, watched: DataFrame, catalog: DataFrame, top: int, fitted: tuple | None = None
-) -> DataFrame:
-    """Top ``top`` unseen catalog courses per student with training records:
-    those of the ``fitted`` model first, if there is one, then by popularity."""
-    learners = train.select("student_id").distinct()
-    seen = learners.join(watched.groupBy("student_id").agg(F.count(F.lit(1)).alias("n_seen")), "student_id", "left").fillna(
-        0, subset=["n_seen"]
-    )
-    popular = (
-        train.join(catalog, "course_id").groupBy("course_id").agg(F.count(F.lit(1)).alias("records"))
-        .unionByName(catalog.select("course_id", F.lit(0).cast("bigint").alias("records")))
-        .groupBy("course_id").agg(F.max("records").alias("records"))
-        .withColumn("pop_rank", F.row_number().over(Window.orderBy(F.desc("records"), "course_id")))
-    )
-    candidates = _popular_candidates(seen, popular, top)
-    if fitted:
-        candidates = _als_candidates(fitted, seen, top).unionByName(candidates)
-    fresh = candidates.join(watched.select("student_id", "course_id"), ["student_id", "course_id"], "left_anti")
-    first = fresh.groupBy("student_id", "course_id").agg(F.min(F.struct("source", (-F.col("score")).alias("neg"))).alias("best"))
-    order = Window.partitionBy("student_id").orderBy(F.col("best.source"), F.col("best.neg"), "course_id")
-    return first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
-        "student_id", F.col("rank").cast("int"), "course_id"
-    )
-
-
-def held_out_recall(recs: DataFrame, train: DataFrame, held_out: DataFrame) -> float:
-    """Share of held-out (student, course) pairs, new to the student since
-    training, that appear in the student's list."""
-    new = held_out.select("student_id", "course_id").distinct().join(
-        train.select("student_id", "course_id").distinct(), ["student_id", "course_id"], "left_anti"
-    )
-    hits = new.join(recs.select("student_id", "course_id"), ["student_id", "course_id"], "left_semi")
-    total = new.count()
-    return hits.count() / total if total else float("nan")
+    The model's factors of all courses, as many rows as the catalog has, go to every task.
+    """
+    model, users, items = fitted
+    factors = model.itemFactors.join(items, F.col("id") == F.col("item")).select("course_id", "features").orderBy("course_id").collect()
+    course_ids = np.array([row.course_id for row in factors])
+    course_factors = np.array([row.features for row in factors], dtype=np.float32).T
+
+    @F.pandas_udf("array<bigint>")
+    def best_unseen(features: pd.Series, seen: pd.Series) -> pd.Series:
+        lists = []
+        rows = max(1, SCORES_AT_ONCE // len(course_ids))
+        for start in range(0, len(features), rows):
+            scores = np.stack(features.iloc[start : start + rows]) @ course_factors
+            watched = seen.iloc[start : start + rows]
+            scores[np.repeat(np.arange(len(watched)), watched.map(len)), np.searchsorted(course_ids, np.concatenate(watched.array))] = -np.inf
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
+            unseen = np.isfinite(np.take_along_axis(scores, best, axis=1))
+            lists += [course_ids[places[kept]] for places, kept in zip(best, unseen)]
+        return pd.Series(lists)
+
+    known = model.userFactors.join(users, F.col("id") == F.col("user")).select("student_id", "features")
+    scored = histories.where(F.size(period) > 0).join(known, "student_id")
+    others = histories.where(F.size(period) == 0).withColumn("suggested", F.array().cast("array<bigint>"))
+    return scored.withColumn("suggested", best_unseen("features", F.col(period)["course_id"])).drop("features").unionByName(others)
+
+
+def _recommend(histories: DataFrame, period: str, popular: DataFrame, top: int) -> DataFrame:
+    """``histories`` with ``list``: up to ``top`` unseen catalog courses, those
+    ``suggested`` by a model first, if there are any, then by popularity."""
+    seen = F.col(period)["course_id"]
+    suggested = F.col("suggested") if "suggested" in histories.columns else F.array().cast("array<bigint>")
+    candidates = F.concat(suggested, F.slice("popular", F.lit(1), F.lit(top) + F.size(seen)))
+    listed = histories.where(f"{period}_any").crossJoin(F.broadcast(popular))
+    return listed.withColumn("list", F.slice(F.array_except(candidates, seen), 1, top)).drop("popular")
+
+
+def held_out_recall(lists: DataFrame, histories: DataFrame, new: str) -> float:
+    """Share of the courses in ``new``, over all students, that appear in the student's list."""
+    total = histories.agg(F.sum(F.size(new))).first()[0]
+    hits = lists.agg(F.sum(F.size(F.array_intersect("list", new)))).first()[0]
+    return (hits or 0) / total if total else float("nan")
 
 
 def course_recommendations(
@@ -425,24 +444,29 @@ def course_recommendations(
     """
     catalog = courses.select("course_id").distinct()
     dated = learning.where(F.col("date_watched").isNotNull() & F.col("student_id").isNotNull())
+    histories = _written(_histories(dated, catalog, validation_first, train_last, holdout_last), f"{model_dir}/histories")
     train = dated.where(F.col("date_watched") <= F.lit(train_last))
-    held_out = dated.where((F.col("date_watched") > F.lit(train_last)) & (F.col("date_watched") <= F.lit(holdout_last)))
-
-    earlier = train.where(F.col("date_watched") < F.lit(validation_first))
-    month = train.where(F.col("date_watched") >= F.lit(validation_first))
-    watched = _written(_watched(earlier, catalog), f"{model_dir}/validation/watched")
-    trial = _recommend(earlier, watched, catalog, top, _fit_als(watched, model_dir))
-    model_recall = held_out_recall(trial, earlier, month)
-    use_als = model_recall >= held_out_recall(_recommend(earlier, watched, catalog, top), earlier, month)
-
-    watched = _written(_watched(train, catalog), f"{model_dir}/watched")
-    lists = _written(_recommend(train, watched, catalog, top), f"{model_dir}/popularity_lists")
-    recalls = {"uses_als": float(use_als), "model_recall": model_recall, "popularity_recall": held_out_recall(lists, train, held_out)}
+
+    # Students who took up nothing new in the validation month have no part in either recall.
+    judged = histories.where(F.size("new_in_month") > 0)
+    popular = _by_popularity(train.where(F.col("date_watched") < F.lit(validation_first)), catalog)
+    fitted = _fit_als(histories, "earlier", model_dir)
+    trial = _recommend(_with_model_courses(fitted, judged, "earlier", top), "earlier", popular, top)
+    model_recall = held_out_recall(trial, judged, "new_in_month")
+    use_als = model_recall >= held_out_recall(_recommend(judged, "earlier", popular, top), judged, "new_in_month")
+
+    popular = _by_popularity(train, catalog)
+    kept = ["student_id", "list", "new_held_out"]
+    lists = _written(_recommend(histories, "train", popular, top).select(kept), f"{model_dir}/popularity_lists")
+    recalls = {"uses_als": float(use_als), "model_recall": model_recall, "popularity_recall": held_out_recall(lists, histories, "new_held_out")}
     if use_als:
-        lists = _written(_recommend(train, watched, catalog, top, _fit_als(watched, f"{model_dir}/refitted")), f"{model_dir}/model_lists")
-    recalls["held_out_recall"] = held_out_recall(lists, train, held_out) if use_als else recalls["popularity_recall"]
+        suggested = _with_model_courses(_fit_als(histories, "train", f"{model_dir}/refitted"), histories, "train", top)
+        lists = _written(_recommend(suggested, "train", popular, top).select(kept), f"{model_dir}/model_lists")
+    recalls["held_out_recall"] = held_out_recall(lists, histories, "new_held_out") if use_als else recalls["popularity_recall"]
     _save_metrics(learning.sparkSession, model_dir, recalls)
-    return lists
+    return lists.select("student_id", F.posexplode("list").alias("place", "course_id")).select(
+        "student_id", (F.col("place") + 1).cast("int").alias("rank"), "course_id"
+    )
 
 
 # Jobs over a snapshot folder ------------------------------------------------------------------------------

@@ -130,6 +130,29 @@ def test_recommendations_laws(spark, outdir):
     m = read_metrics(spark, folder)
     assert m["held_out_recall"] >= m["popularity_recall"]
     assert ALSModel.load(os.path.join(folder, "model")).rank == 8
+    # Lists are made and stored whole, so that the work grows with students, not with candidates.
+    assert spark.read.parquet(os.path.join(folder, "popularity_lists")).count() == len(learners)
+
+
+def test_model_suggests_its_best_unseen_courses(spark, outdir):
+    rows = [(student, course, 1.0 + (student * course) % 5) for student in range(40) for course in range(12) if (student + course * course) % 3]
+    histories = spark.createDataFrame(rows, "student_id bigint, course_id bigint, strength double").groupBy("student_id").agg(
+        F.collect_list(F.struct("course_id", "strength")).alias("train")
+    ).unionByName(spark.sql("SELECT 99L AS student_id, CAST(array() AS array<struct<course_id: bigint, strength: double>>) AS train"))
+    fitted = models._fit_als(histories, "train", os.path.join(outdir, "suggest"))
+    model, users, items = fitted
+    students = {r.user: r.student_id for r in users.collect()}
+    courses = {r.item: r.course_id for r in items.collect()}
+    seen = {(student, course) for student, course, _ in rows}
+    ratings = {}
+    for row in model.recommendForAllUsers(12).collect():
+        student = students[row.user]
+        ratings[student] = {courses[r.item]: r.rating for r in row.recommendations if (student, courses[r.item]) not in seen}
+    found = {r.student_id: r.suggested for r in models._with_model_courses(fitted, histories, "train", 3).collect()}
+    assert found.pop(99) == [] and set(found) == set(ratings)
+    for student, suggested in found.items():
+        best = sorted(ratings[student].values(), reverse=True)[:3]
+        assert [ratings[student][course] for course in suggested] == pytest.approx(best, abs=1e-5)
 
 
 def test_large_ids_get_small_numbers(spark):
