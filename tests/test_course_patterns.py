@@ -87,6 +87,20 @@ def test_many_similar_histories_still_find_a_partner(spark):
     assert matching_course_histories(spark.createDataFrame(rows, SCHEMA)).count() >= 380
 
 
+def test_long_histories_are_matched_without_moving_them_to_every_bucket(spark):
+    made = random.Random(5)
+    rows = []
+    for pair in range(40):
+        courses = made.sample(range(2000), made.randrange(20, 300))
+        changed = len(courses) // 10
+        rows += [(2 * pair, course, None) for course in courses]
+        rows += [(2 * pair + 1, course, None) for course in courses[changed:] + list(range(2000, 2000 + changed // 2))]
+    found = matching_course_histories(spark.createDataFrame(rows, SCHEMA))
+    assert {row.student_id: row.match_id for row in found.collect()} == {student: student ^ 1 for student in range(80)}
+    windows = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert windows and not any("items" in line for line in windows)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for find in (frequent_course_sets, course_learning_paths, matching_course_histories):
