@@ -155,6 +155,25 @@ def test_model_suggests_its_best_unseen_courses(spark, outdir):
         assert [ratings[student][course] for course in suggested] == pytest.approx(best, abs=1e-5)
 
 
+def test_lists_follow_the_model_where_it_recalls_more(spark, outdir):
+    # Made-up students of two kinds, each with 20 courses of its own.
+    rows = []
+    for student in range(60):
+        courses = [20 * (student % 2) + (7 * place + student) % 20 for place in range(17)]
+        rows += [(student, course, f"2022-{8 if i < 12 else 9 if i < 15 else 10:02d}-10", 30.0) for i, course in enumerate(courses)]
+    learning = spark.createDataFrame(rows, "student_id bigint, course_id bigint, date_watched string, minutes_watched double").withColumn(
+        "date_watched", F.to_date("date_watched")
+    )
+    folder = os.path.join(outdir, "two-kinds")
+    recs = models.course_recommendations(learning, spark.range(45).withColumnRenamed("id", "course_id"), folder).collect()
+    recalls = read_metrics(spark, folder)
+    assert recalls["uses_als"] == 1 and recalls["held_out_recall"] == 1 > recalls["popularity_recall"]
+    trained = {(student, course) for student, course, day, _ in rows if day < "2022-10"}
+    assert len(recs) == len({(r.student_id, r.course_id) for r in recs} - trained) == 600
+    # The five courses of the student's kind that are left come first.
+    assert all(r.course_id // 20 == r.student_id % 2 for r in recs if r.rank <= 5)
+
+
 def test_large_ids_get_small_numbers(spark):
     ids = spark.range(5000).select((F.col("id") * 2**40).alias("student_id"))
     numbers = [r.user for r in models._numbered(ids.unionAll(ids), "user").collect()]
