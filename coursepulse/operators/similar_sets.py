@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def _lowest_hash(number: int) -> Column:
     return F.array_min(F.transform("items", lambda item: F.xxhash64(item, F.lit(number))))
 
 
+def _in_order(hashes: list[Column]) -> Column:
+    """One number that sorts like the hashes, one after the other, each cut to 15 bits."""
+    return reduce(lambda before, after: before * 2**15 + after, [F.pmod(value, F.lit(2**15)) for value in hashes])
+
+
 def _sketch(number: int) -> Column:
     def flip(bits, item):
         place = F.pmod(F.xxhash64(item), F.lit(64 * SKETCHES)) - 64 * number
@@ -33,13 +40,15 @@ def match_similar_sets(sets: DataFrame, key: str, items: str, min_similarity: fl
     members.  ``items`` must be sorted and without repeats, ``key`` unique.  Equal sets are
     matched exactly.  Of others, only distinct ones are compared: MinHash values put
     similar ones into the same buckets, and each is compared, exactly, with its nearest neighbours there
-    by size.  So the work grows with the number of sets, not with the square of a bucket; a
+    by further MinHash values.  So the work grows with the number of sets, not with the square of a bucket; a
     set may miss its partner only in buckets full of others like it.
     """
     rows = sets.select(F.col(key).alias("key"), F.col(items).alias("items"))
     equal = rows.groupBy("items").agg(F.min("key").alias("first"), F.max("key").alias("last"))
     hashes = [_lowest_hash(i) for i in range(BANDS * BAND_HASHES)]
-    bands = [F.xxhash64(F.lit(i), *hashes[i * BAND_HASHES : (i + 1) * BAND_HASHES]) for i in range(BANDS)]
+    of_band = [hashes[i * BAND_HASHES : (i + 1) * BAND_HASHES] for i in range(BANDS)]
+    # Within a bucket, sets that also share the first hashes of the next band lie side by side.
+    bands = [F.struct(F.xxhash64(F.lit(i), *of_band[i]).alias("id"), _in_order(of_band[(i + 1) % BANDS]).alias("place")) for i in range(BANDS)]
     size = F.size("items")
     single = F.col("first") == F.col("last")
     # Buckets hold no members, only what tells most pairs apart: the size and, in each of a few
@@ -51,7 +60,7 @@ def match_similar_sets(sets: DataFrame, key: str, items: str, min_similarity: fl
     )
     # A plain explode would first filter by the buckets and so hash every set twice.
     members = told.select(F.struct("first", "size", "single", *sketches).alias("one"), F.explode_outer("buckets").alias("bucket"))
-    in_bucket = Window.partitionBy("bucket").orderBy("one.size", "one.first")
+    in_bucket = Window.partitionBy("bucket.id").orderBy("bucket.place", "one.size", "one.first")
     ahead = F.array(*[F.lead("one", n).over(in_bucket) for n in range(1, reach + 1)])
     pairs = members.select("one", ahead.alias("ahead")).select("one", F.explode("ahead").alias("other"))
     # Two sets differ in at least as many members as their sketches differ in bits.
